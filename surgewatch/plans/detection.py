@@ -62,6 +62,7 @@ STAGES = (
     "pairs",
     "members",
     "targets",
+    "counters",
     "user_queries",
     "dictionary",
     "profiles",
@@ -105,6 +106,17 @@ def flagged_users(cells: DataFrame, groups: DataFrame, bots: DataFrame, componen
     return focused_members.unionByName(correlated)
 
 
+def pipeline_counters(pairs: DataFrame, members: DataFrame, targets: DataFrame) -> DataFrame:
+    """n_pairs, n_memberships, n_users and n_links (user-pair links listed by
+    the user targets) in one row."""
+    p = pairs.agg(F.count(F.lit(1)).alias("n_pairs"))
+    m = members.agg(F.count(F.lit(1)).alias("n_memberships"), F.count_distinct("uid").alias("n_users"))
+    t = targets.agg(F.coalesce(F.sum("n_targets"), F.lit(0)).alias("n_links"))
+    return p.crossJoin(m).crossJoin(t).select(
+        *[F.col(c).cast("long").alias(c) for c in ("n_pairs", "n_memberships", "n_users", "n_links")]
+    )
+
+
 def run_detection(
     spark: SparkSession,
     log: DataFrame,
@@ -152,6 +164,7 @@ def run_detection(
     if finished("members"):
         return out
     targets = stage("targets", lambda: user_targets(members))
+    stage("counters", lambda: pipeline_counters(pairs, members, targets))
     if finished("targets"):
         return out
     suspects = suspect_requests(valid, suspicious_users(members))

@@ -18,7 +18,16 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    table = con.execute(sql).to_arrow_table()
+    return Rows(table.column_names, table.to_pylist())
+
+
+class Rows(list):
+    """DuckDB result rows as dicts, with exact 64-bit integers."""
+
+    def __init__(self, columns, rows):
+        super().__init__(rows)
+        self.columns = list(columns)
 
 
 def _norm(v):
@@ -28,16 +37,14 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict().values())
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
-    if isinstance(v, pd.Timestamp):
-        return v.date() if v == v.normalize() else v
     try:
         if pd.isna(v):
             return None
@@ -48,8 +55,8 @@ def _norm(v):
     return v
 
 
-def rows_of(df: pd.DataFrame, cols) -> list:
-    out = [tuple(_norm(r[c]) for c in cols) for _, r in df.iterrows()]
+def rows_of(rows, cols) -> list:
+    out = [tuple(_norm(r[c]) for c in cols) for r in rows]
     return sorted(out, key=lambda t: repr(t))
 
 
