@@ -109,11 +109,12 @@ def flagged_users(cells: DataFrame, groups: DataFrame, bots: DataFrame, componen
 def pipeline_counters(pairs: DataFrame, members: DataFrame, targets: DataFrame) -> DataFrame:
     """n_pairs, n_memberships, n_users and n_links (user-pair links listed by
     the user targets) in one row."""
-    p = pairs.agg(F.count(F.lit(1)).alias("n_pairs"))
-    m = members.agg(F.count(F.lit(1)).alias("n_memberships"), F.count_distinct("uid").alias("n_users"))
-    t = targets.agg(F.coalesce(F.sum("n_targets"), F.lit(0)).alias("n_links"))
-    return p.crossJoin(m).crossJoin(t).select(
-        *[F.col(c).cast("long").alias(c) for c in ("n_pairs", "n_memberships", "n_users", "n_links")]
+    n_pairs = pairs.count()
+    m = members.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("uid").alias("u")).first()
+    n_links = targets.agg(F.sum("n_targets").alias("s")).first()["s"] or 0
+    spark = pairs.sparkSession
+    return spark.createDataFrame(
+        [(n_pairs, m["n"], m["u"], n_links)], "n_pairs long, n_memberships long, n_users long, n_links long"
     )
 
 

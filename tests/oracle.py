@@ -18,7 +18,7 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return Rows(table.column_names, table.to_pylist())
 
 
