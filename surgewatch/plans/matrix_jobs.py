@@ -488,3 +488,19 @@ def campaign_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_groups_sketch(spark: SparkSession, tables_dir: str, min_jaccard: float = 0.5) -> DataFrame:
     """Pairs of groups with similar member sets via MinHash LSH."""
     return campaigns.similar_groups(group_members(_valid(spark, tables_dir)), min_jaccard)
+
+
+def write_group_reports(spark: SparkSession, tables_dir: str, params: DetectionParams = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+    """One text block per flagged group (focused and correlated), written as
+    text files, one folder per kind."""
+    out_dir = out_dir or work_dir(spark, "group-reports")
+    focused = report.report_blocks(focused_group_report(spark, tables_dir, params), "focused")
+    correlated = report.report_blocks(correlated_group_report(spark, tables_dir, params), "correlated")
+    blocks = focused.unionByName(correlated)
+    blocks.write.mode("errorifexists").parquet(f"{out_dir}/blocks")
+    blocks = spark.read.parquet(f"{out_dir}/blocks")
+    for kind in ("focused", "correlated"):
+        blocks.filter(F.col("kind") == kind).orderBy("query", "url").select("block").write.mode("errorifexists").text(
+            f"{out_dir}/{kind}"
+        )
+    return blocks

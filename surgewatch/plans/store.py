@@ -10,10 +10,14 @@ and on the local file system.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+SCHEMA_FILE = "_schema.json"
 
 
 class StageStore:
@@ -43,13 +47,36 @@ class StageStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(tmp)
+        self._write_text(f"{tmp}/{SCHEMA_FILE}", df.schema.json())
         self._fs.mkdirs(self._Path(self.root))
         if not self._fs.rename(self._Path(tmp), self._Path(self.path(name))):
             raise OSError(f"could not move stage {name} into place")
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """Read a stage with the schema it was written with, so an empty
+        stage (no data files) reads back as an empty frame of that schema."""
+        path = self.path(name)
+        schema_path = f"{path}/{SCHEMA_FILE}"
+        if self.exists(schema_path):
+            schema = T.StructType.fromJson(json.loads(self._read_text(schema_path)))
+            return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _write_text(self, path: str, text: str) -> None:
+        out = self._fs.create(self._Path(path), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_text(self, path: str) -> str:
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs.open(self._Path(path))
+        try:
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
     def stage(self, name: str, compute, partition_by=None) -> DataFrame:
         """Read a finished stage back, or compute, write and read it."""

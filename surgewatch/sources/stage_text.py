@@ -24,6 +24,18 @@ def _url_zero(dtype: T.DataType) -> Column:
     return F.lit(0).cast(dtype)
 
 
+def _struct_mapper(names, url_type, encode: bool):
+    def url_of(s):
+        if encode:
+            return F.coalesce(s["url"], _url_zero(url_type))
+        return F.when(s["url"] != _url_zero(url_type), s["url"])
+
+    def mapper(s):
+        return F.struct(*[(url_of(s) if n == "url" else s[n]).alias(n) for n in names])
+
+    return mapper
+
+
 def encode_urls(df: DataFrame) -> DataFrame:
     """Null url -> 0 at the top level and inside arrays of structs."""
     out = df
@@ -34,15 +46,7 @@ def encode_urls(df: DataFrame) -> DataFrame:
             names = f.dataType.elementType.names
             if "url" in names:
                 ut = f.dataType.elementType["url"].dataType
-                out = out.withColumn(
-                    f.name,
-                    F.transform(
-                        f.name,
-                        lambda s, names=names, ut=ut: F.struct(
-                            *[(F.coalesce(s[n], _url_zero(ut)) if n == "url" else s[n]).alias(n) for n in names]
-                        ),
-                    ),
-                )
+                out = out.withColumn(f.name, F.transform(f.name, _struct_mapper(names, ut, encode=True)))
     return out
 
 
@@ -56,15 +60,7 @@ def decode_urls(df: DataFrame) -> DataFrame:
             names = f.dataType.elementType.names
             if "url" in names:
                 ut = f.dataType.elementType["url"].dataType
-                out = out.withColumn(
-                    f.name,
-                    F.transform(
-                        f.name,
-                        lambda s, names=names, ut=ut: F.struct(
-                            *[(F.when(s[n] != _url_zero(ut), s[n]) if n == "url" else s[n]).alias(n) for n in names]
-                        ),
-                    ),
-                )
+                out = out.withColumn(f.name, F.transform(f.name, _struct_mapper(names, ut, encode=False)))
     return out
 
 
