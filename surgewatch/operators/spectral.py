@@ -175,7 +175,7 @@ def leading_loadings(
 ) -> DataFrame:
     """Unit leading left vector of every group of `cells`
     (query, url, uid, row_query): query, url, row_query, u, sigma."""
-    sizes = cells.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("nnz")).persist()
+    sizes = cut_lineage(cells.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("nnz")))
     small = join_on(cells, sizes.filter(F.col("nnz") <= max_task_cells).select(*GROUP), GROUP, "left_semi")
     loads = _local_components(small, dense_side)
     if sizes.filter(F.col("nnz") > max_task_cells).limit(1).count() > 0:

@@ -63,6 +63,7 @@ STAGES = (
     "members",
     "targets",
     "counters",
+    "suspects",
     "user_queries",
     "dictionary",
     "profiles",
@@ -168,7 +169,16 @@ def run_detection(
     stage("counters", lambda: pipeline_counters(pairs, members, targets))
     if finished("targets"):
         return out
-    suspects = suspect_requests(valid, suspicious_users(members))
+    # The suspects' current-folder requests feed three stages (query counts,
+    # dictionary, statistics); writing them once saves two scans of the log.
+    suspects = stage(
+        "suspects",
+        lambda: with_request_flags(suspect_requests(valid, suspicious_users(members)), params.default_limit).drop(
+            "result"
+        ),
+    )
+    if finished("suspects"):
+        return out
     user_queries = stage("user_queries", lambda: user_query_counts(suspects, cutoff))
     stage("dictionary", lambda: query_dictionary(suspects, cutoff))
     if finished("user_queries") or finished("dictionary"):
@@ -183,7 +193,7 @@ def run_detection(
     stage("matrices", lambda: packed_groups(cells, groups), partition_by=["kind"])
     if finished("matrices"):
         return out
-    stage("user_stats", lambda: user_stats(with_request_flags(suspects, params.default_limit)))
+    stage("user_stats", lambda: user_stats(suspects))
     if finished("user_stats"):
         return out
     candidates = groups.filter(

@@ -26,8 +26,9 @@ from surgewatch.operators.spectral import (
     user_residuals as residuals_op,
 )
 from surgewatch.params import DEFAULT_CUTOFF, DetectionParams
-from surgewatch.plans.checkpoints import work_dir
+from surgewatch.plans.checkpoints import cut_lineage, work_dir
 from surgewatch.sources.group_matrices import (
+    MATRIX_COLUMNS,
     group_members,
     unpack_matrices as unpack_op,
     valid_matrices,
@@ -78,11 +79,13 @@ def _sql(body: str) -> str:
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_matrices(read_table(spark, tables_dir, "group_matrices"))
+    """Valid packed rows, materialised in the checkpoint folder because most
+    jobs read them several times: for cells, for members and for sizes."""
+    return cut_lineage(valid_matrices(read_table(spark, tables_dir, "group_matrices")))
 
 
 def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unpack_op(_valid(spark, tables_dir))
+    return cut_lineage(unpack_op(_valid(spark, tables_dir)))
 
 
 # -- validation and unpacking -------------------------------------------------------
@@ -158,14 +161,16 @@ def spectral_stage(cells: DataFrame, params: DetectionParams = DEFAULTS, max_tas
     """All spectral outputs for the groups of `cells` (query, url, uid,
     row_query, submits): groups, candidates' cells, loadings, components,
     correlated, residuals, bots, top queries."""
-    groups = classify_op(focusness_op(cells), params.min_focusness, params.min_dim).persist()
+    # Each intermediate is checkpointed: later steps read it several times,
+    # and short plans keep both recovery and planning cheap.
+    groups = cut_lineage(classify_op(focusness_op(cells), params.min_focusness, params.min_dim))
     cand = groups.filter(F.col("kind") == "candidate").select(*GROUP)
-    cand_cells = join_on(cells, cand, GROUP, "left_semi").persist()
-    loadings = leading_loadings(cand_cells, max_task_cells).persist()
-    components = component_summary(cand_cells, loadings).persist()
-    correlated = correlated_op(components, params.min_variance).persist()
+    cand_cells = cut_lineage(join_on(cells, cand, GROUP, "left_semi"))
+    loadings = cut_lineage(leading_loadings(cand_cells, max_task_cells))
+    components = cut_lineage(component_summary(cand_cells, loadings))
+    correlated = correlated_op(components, params.min_variance)
     residuals = residuals_op(cand_cells, loadings)
-    bots = select_op(residuals, correlated).persist()
+    bots = cut_lineage(select_op(residuals, correlated))
     top = top_queries_op(cand_cells, bots, correlated, params.top_queries)
     return dict(
         groups=groups, cand_cells=cand_cells, loadings=loadings, components=components,
@@ -219,10 +224,10 @@ def spectral_group_scan(spark: SparkSession, tables_dir: str, params: DetectionP
     """The spectral stage over packed matrices. Quarantines malformed rows,
     writes every decomposed group's variance and the correlated bot groups."""
     out_dir = out_dir or work_dir(spark, "spectral")
-    raw = read_table(spark, tables_dir, "group_matrices")
-    checked = validate_op(raw)
+    checked = cut_lineage(validate_op(read_table(spark, tables_dir, "group_matrices")))
     checked.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    s = spectral_stage(_cells(spark, tables_dir), params)
+    valid = checked.filter(F.col("status") == "ok").select(*MATRIX_COLUMNS)
+    s = spectral_stage(cut_lineage(unpack_op(valid)), params)
     s["components"].select(*GROUP, "variance").write.mode("errorifexists").parquet(f"{out_dir}/group_variance")
     bot_group_records(s).write.mode("errorifexists").parquet(f"{out_dir}/bot_groups")
     return spark.read.parquet(f"{out_dir}/bot_groups")
@@ -397,11 +402,11 @@ def correlated_group_report(spark: SparkSession, tables_dir: str, params: Detect
     """Per correlated group: query text, bot count, focusness, top query
     texts, shared IP and agent, and average traits of the selected bots."""
     s = spectral_stage(_cells(spark, tables_dir), params)
-    records = bot_group_records(s)
+    records = cut_lineage(bot_group_records(s))
     groups = records.select(*GROUP, "focusness", "variance", "top_queries", F.size("bot_uids").cast("long").alias("n_bots"))
     members = s["bots"].select(*GROUP, "uid")
     stats = read_table(spark, tables_dir, "user_summaries")
-    out = _describe(spark, tables_dir, groups, members, stats, "n_bots")
+    out = cut_lineage(_describe(spark, tables_dir, groups, members, stats, "n_bots"))
     out = report.decode_key_lists(out, read_table(spark, tables_dir, "query_dictionary"), "top_queries", "top_query_texts")
     return out.select(
         *GROUP, "query_text", "n_bots", "focusness", "variance", "top_query_texts", "top_ip_pct", "top_ua_pct",
