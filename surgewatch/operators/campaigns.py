@@ -24,8 +24,10 @@ def group_overlap(members: DataFrame) -> DataFrame:
 
     Users with the same set of groups are first collapsed into one weighted
     signature, so a bot ring of thousands of accounts in the same groups
-    contributes its pairs once. Pairs are emitted per distinct signature,
-    which is bounded by the output itself.
+    contributes its pairs once. The pairs of a signature come from a
+    self-join of its elements on the signature, which adaptive execution can
+    split when one signature lists very many groups, instead of expanding
+    them all inside one task.
     Output: query_a, url_a, query_b, url_b, shared, jaccard.
     """
     m = members.select(_g().alias("g"), "uid").distinct()
@@ -37,9 +39,11 @@ def group_overlap(members: DataFrame) -> DataFrame:
         .groupBy("sig")
         .agg(F.count(F.lit(1)).alias("w"))
     )
+    elems = sigs.select("sig", "w", F.posexplode("sig").alias("i", "g"))
+    a = elems.select("sig", "w", F.col("i").alias("i"), F.col("g").alias("a"))
+    b = elems.select("sig", F.col("i").alias("j"), F.col("g").alias("b"))
     pairs = (
-        sigs.select("sig", "w", F.posexplode("sig").alias("i", "a"))
-        .select("a", "w", F.posexplode("sig").alias("j", "b"), "i")
+        a.join(b, "sig")
         .filter(F.col("i") < F.col("j"))
         .groupBy("a", "b")
         .agg(F.sum("w").alias("shared"))

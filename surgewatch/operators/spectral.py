@@ -231,17 +231,52 @@ def user_residuals(cells: DataFrame, loadings: DataFrame) -> DataFrame:
     )
 
 
-def select_bot_users(residuals: DataFrame, correlated: DataFrame) -> DataFrame:
+DEFAULT_HOT_TIE = 200_000
+
+
+def _rank_in_ties(rows: DataFrame, keys, hot: bool) -> DataFrame:
+    """Rank by uid within each tie set (keys). Small tie sets use a window;
+    hot ones are range-partitioned on (keys, uid) so one tie set spreads over
+    many tasks, ranked locally and shifted by the sizes of the earlier
+    partitions of the same tie set."""
+    if not hot:
+        w = Window.partitionBy(*keys).orderBy("uid")
+        return rows.withColumn("tie_rank", F.row_number().over(w))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from sampling and partition ids from placement, so the
+    # ranged rows are materialised once and both uses below read the same copy.
+    ranged = cut_lineage(rows.repartitionByRange(parts, *keys, "uid").withColumn("_pid", F.spark_partition_id()))
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("uid"))
+    )
+    sizes = ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    ranked = join_on(local, offsets, list(keys) + ["_pid"])
+    return ranked.withColumn("tie_rank", F.col("_off") + F.col("_local")).drop("_pid", "_local", "_off")
+
+
+def select_bot_users(residuals: DataFrame, correlated: DataFrame, hot_tie: int = DEFAULT_HOT_TIE) -> DataFrame:
     """The k users nearest the leading component in each correlated group.
 
-    Residuals are rounded to 9 decimals before ranking so users with equal
-    query sets tie exactly; ties go to the smaller uid.
+    Residuals are rounded to 9 decimals, so users with equal query sets tie
+    exactly; ties go to the smaller uid. Users are first counted per distinct
+    rounded residual (a partial aggregation), which gives every tie set the
+    number of users ranked before it from a window over tie sets only. Only
+    the uid order inside a tie set needs the users themselves: a tie set of
+    more than `hot_tie` users (a large bot ring) is ranked with a range sort
+    across tasks instead of one window partition.
     Output: query, url, uid, rank, residual.
     """
-    w = Window.partitionBy(*GROUP).orderBy(F.round("residual", 9).asc(), F.col("uid").asc())
-    ranked = join_on(residuals, correlated.select(*GROUP, "k"), GROUP).withColumn(
-        "rank", F.row_number().over(w).cast("int")
-    )
+    keys = GROUP + ["rr"]
+    r = join_on(residuals, correlated.select(*GROUP, "k"), GROUP).withColumn("rr", F.round("residual", 9))
+    ties = r.groupBy(*keys, "k").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(*GROUP).orderBy("rr").rowsBetween(Window.unboundedPreceding, -1)
+    ties = ties.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0))).filter(F.col("before") < F.col("k"))
+    cand = join_on(r.drop("k"), ties.select(*keys, "k", "before", "n"), keys)
+    small = _rank_in_ties(cand.filter(F.col("n") <= hot_tie), keys, hot=False)
+    large = _rank_in_ties(cand.filter(F.col("n") > hot_tie), keys, hot=True)
+    ranked = small.unionByName(large).withColumn("rank", (F.col("before") + F.col("tie_rank")).cast("int"))
     return ranked.filter(F.col("rank") <= F.col("k")).select(*GROUP, "uid", "rank", "residual")
 
 

@@ -178,3 +178,20 @@ def test_group_reports_written(spark, sf001):
     blocks = M.write_group_reports(spark, sf001).collect()
     assert blocks and all(b.block.endswith("-" * 40) for b in blocks)
     assert {b.kind for b in blocks} == {"focused", "correlated"}
+
+
+def test_hot_tie_ranking_matches_window(spark, stage):
+    from pyspark.sql import Window
+
+    from surgewatch.operators.spectral import select_bot_users
+
+    cells, s = stage
+    w = Window.partitionBy("query", "url").orderBy(F.round("residual", 9), "uid")
+    ref = (
+        join_on(s["residuals"], s["correlated"].select("query", "url", "k"), ["query", "url"])
+        .withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= F.col("k"))
+        .select("query", "url", "uid", "rank", "residual")
+    )
+    hot = select_bot_users(s["residuals"], s["correlated"], hot_tie=1)
+    assert set(map(tuple, hot.collect())) == set(map(tuple, ref.collect())) == set(map(tuple, s["bots"].collect()))
