@@ -59,6 +59,7 @@ GROUP = ["query", "url"]
 
 STAGES = (
     "rejected",
+    "histogram",
     "pairs",
     "members",
     "targets",
@@ -82,8 +83,10 @@ class StopRequested(RuntimeError):
     """Raised by a run asked to stop after a given stage."""
 
 
-def compute_pairs(events: DataFrame, params: DetectionParams) -> DataFrame:
-    hist = click_histogram(events, params.cutoff)
+def compute_pairs(hist: DataFrame, params: DetectionParams) -> DataFrame:
+    """Suspicious pairs from a histogram that has been materialised: the
+    histogram feeds the per-query totals, the join back and the divergence,
+    so it must not be recomputed from the log for each."""
     dist = click_distributions(hist, params.epsilon)
     div = query_divergence(dist)
     return suspicious_pairs(dist, div, params.min_kld, params.min_users)
@@ -159,7 +162,10 @@ def run_detection(
     stage("rejected", lambda: malformed_requests(log))
     if finished("rejected"):
         return out
-    pairs = stage("pairs", lambda: compute_pairs(events, params))
+    hist = stage("histogram", lambda: click_histogram(events, cutoff))
+    if finished("histogram"):
+        return out
+    pairs = stage("pairs", lambda: compute_pairs(hist, params))
     if finished("pairs"):
         return out
     members = stage("members", lambda: pair_members(events, pairs, cutoff))

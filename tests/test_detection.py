@@ -106,7 +106,7 @@ def test_stopped_stage_leaves_nothing_behind(spark, sf001):
     with pytest.raises(StopRequested):
         run_detection(spark, log, d, P, stop_after="members")
     store = StageStore(spark, d)
-    assert store.completed(STAGES) == ["rejected", "pairs", "members"]
+    assert store.completed(STAGES) == ["rejected", "histogram", "pairs", "members"]
     assert not os.listdir(os.path.join(d, "_incomplete"))
 
 
