@@ -53,6 +53,13 @@ class StageStore:
             raise OSError(f"could not move stage {name} into place")
         return self.read(name)
 
+    def commit(self, tmp: str, final: str) -> None:
+        """Move a fully written folder into place with one rename."""
+        parent = final.rsplit("/", 1)[0]
+        self._fs.mkdirs(self._Path(parent))
+        if not self._fs.rename(self._Path(tmp), self._Path(final)):
+            raise OSError(f"could not commit {final}")
+
     def read(self, name: str) -> DataFrame:
         """Read a stage with the schema it was written with, so an empty
         stage (no data files) reads back as an empty frame of that schema."""
