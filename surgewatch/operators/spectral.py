@@ -10,9 +10,10 @@ B is a group's uncentred 0/1 query x user matrix with m users and nnz ones.
 Groups are decomposed in two ways, chosen per group by its cell count:
 
 * groups with at most `max_task_cells` cells go through
-  `groupBy(...).applyInPandas`: the Gram matrix of the smaller side is formed
-  and decomposed exactly with numpy (dense Gram only while its side is at most
-  `dense_side`, otherwise sparse power iteration with numpy.bincount);
+  `groupBy(...).applyInPandas`: small matrices are decomposed exactly through
+  the Gram matrix of their smaller side (numpy.linalg.eigh), larger ones with
+  restarted Lanczos on sparse products (numpy.bincount), so a task's memory
+  follows the group's cells, never its full query x user area;
 * larger groups never sit in one task: power iteration u <- B B^T u runs as
   DataFrame joins and sums over all such groups at once, with the lineage cut
   by checkpoint() every few rounds.
@@ -36,7 +37,7 @@ from surgewatch.plans.checkpoints import cut_lineage
 
 GROUP = ["query", "url"]
 DEFAULT_MAX_TASK_CELLS = 4_000_000
-DEFAULT_DENSE_SIDE = 1500
+DEFAULT_DENSE_ENTRIES = 4_000_000
 _TIE = 1e-9
 
 
@@ -53,44 +54,72 @@ def _project_ones(basis: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.abs(u)
 
 
-def leading_vector(q_idx: np.ndarray, u_idx: np.ndarray, nq: int, nu: int, dense_side: int = DEFAULT_DENSE_SIDE):
+def leading_vector(q_idx: np.ndarray, u_idx: np.ndarray, nq: int, nu: int, dense_entries: int = DEFAULT_DENSE_ENTRIES):
     """Top singular value and unit left vector of the 0/1 matrix with ones at
-    (q_idx[i], u_idx[i]). Returns (sigma, u) with u over the nq rows."""
-    side = min(nq, nu)
-    if side <= dense_side:
+    (q_idx[i], u_idx[i]). Returns (sigma, u) with u over the nq rows.
+
+    Small matrices (at most `dense_entries` entries) are decomposed exactly
+    through the Gram matrix of their smaller side; larger ones with Lanczos
+    on sparse products, so memory stays proportional to the cells."""
+    if nq * nu <= dense_entries:
+        b = np.zeros((nq, nu))
+        b[q_idx, u_idx] = 1.0
         if nq <= nu:
-            b = np.zeros((nq, nu))
-            b[q_idx, u_idx] = 1.0
-            gram = b @ b.T
-            w, vecs = np.linalg.eigh(gram)
+            w, vecs = np.linalg.eigh(b @ b.T)
             lam = w[-1]
             top = vecs[:, w >= lam * (1 - _TIE)]
             return float(np.sqrt(max(lam, 0.0))), _project_ones(top, np.ones(nq))
-        b = np.zeros((nq, nu))
-        b[q_idx, u_idx] = 1.0
         w, vecs = np.linalg.eigh(b.T @ b)
         lam = w[-1]
         sigma = float(np.sqrt(max(lam, 0.0)))
         right = vecs[:, w >= lam * (1 - _TIE)]
-        left = (b @ right) / sigma
-        left, _ = np.linalg.qr(left)
+        left, _ = np.linalg.qr((b @ right) / sigma)
         return sigma, _project_ones(left, np.ones(nq))
-    return _power_iteration(q_idx, u_idx, nq, nu)
-
-
-def _power_iteration(q_idx, u_idx, nq, nu, tol=1e-14, max_rounds=100_000):
-    u = np.ones(nq) / np.sqrt(nq)
-    lam = 0.0
-    for _ in range(max_rounds):
-        v = np.bincount(u_idx, weights=u[q_idx], minlength=nu)
-        w = np.bincount(q_idx, weights=v[u_idx], minlength=nq)
-        norm = np.linalg.norm(w)
-        nxt = w / norm
-        done = np.max(np.abs(nxt - u)) < tol
-        u, lam = nxt, norm
-        if done:
+    return _lanczos(q_idx, u_idx, nq, nu)
+
+
+def _lanczos(q_idx, u_idx, nq, nu, steps: int = 48, tol: float = 1e-13, restarts: int = 200):
+    """Top eigenpair of B B^T by restarted Lanczos with full
+    re-orthogonalisation, B applied as two bincounts. Started from the
+    all-ones vector, whose Krylov space holds only its projection on each
+    eigenspace, so a repeated top eigenvalue yields that projection."""
+
+    def gram(x):
+        v = np.bincount(u_idx, weights=x[q_idx], minlength=nu)
+        return np.bincount(q_idx, weights=v[u_idx], minlength=nq)
+
+    m = min(steps, nq)
+    x = np.ones(nq) / np.sqrt(nq)
+    theta = 0.0
+    for _ in range(restarts):
+        basis = np.zeros((m, nq))
+        alpha = np.zeros(m)
+        beta = np.zeros(m)
+        basis[0] = x
+        size = m
+        for j in range(m):
+            w = gram(basis[j])
+            alpha[j] = w @ basis[j]
+            w = w - basis[: j + 1].T @ (basis[: j + 1] @ w)
+            w = w - basis[: j + 1].T @ (basis[: j + 1] @ w)
+            beta[j] = np.linalg.norm(w)
+            if j + 1 == m or beta[j] < 1e-12 * max(1.0, abs(alpha[j])):
+                size = j + 1
+                break
+            basis[j + 1] = w / beta[j]
+        t = np.diag(alpha[:size]) + np.diag(beta[: size - 1], 1) + np.diag(beta[: size - 1], -1)
+        evals, evecs = np.linalg.eigh(t)
+        theta = evals[-1]
+        y = evecs[:, -1]
+        x = basis[:size].T @ y
+        x = x / np.linalg.norm(x)
+        if x.sum() < 0:
+            x = -x
+        resid = np.linalg.norm(gram(x) - theta * x)
+        if resid <= tol * max(theta, 1.0):
             break
-    return float(np.sqrt(lam)), u
+    x[np.abs(x) < 1e-15] = 0.0
+    return float(np.sqrt(max(theta, 0.0))), np.abs(x)
 
 
 def _component_schema(cells: DataFrame) -> T.StructType:
@@ -106,13 +135,13 @@ def _component_schema(cells: DataFrame) -> T.StructType:
     )
 
 
-def _local_components(cells: DataFrame, dense_side: int) -> DataFrame:
+def _local_components(cells: DataFrame, dense_entries: int) -> DataFrame:
     schema = _component_schema(cells)
 
     def decompose(pdf: pd.DataFrame) -> pd.DataFrame:
         q_idx, q_keys = pd.factorize(pdf["row_query"], sort=True)
         u_idx, u_keys = pd.factorize(pdf["uid"], sort=True)
-        sigma, u = leading_vector(q_idx, u_idx, len(q_keys), len(u_keys), dense_side)
+        sigma, u = leading_vector(q_idx, u_idx, len(q_keys), len(u_keys), dense_entries)
         return pd.DataFrame(
             {
                 "query": pdf["query"].iloc[0],
@@ -171,13 +200,13 @@ def group_shapes(cells: DataFrame) -> DataFrame:
 def leading_loadings(
     cells: DataFrame,
     max_task_cells: int = DEFAULT_MAX_TASK_CELLS,
-    dense_side: int = DEFAULT_DENSE_SIDE,
+    dense_entries: int = DEFAULT_DENSE_ENTRIES,
 ) -> DataFrame:
     """Unit leading left vector of every group of `cells`
     (query, url, uid, row_query): query, url, row_query, u, sigma."""
     sizes = cut_lineage(cells.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("nnz")))
     small = join_on(cells, sizes.filter(F.col("nnz") <= max_task_cells).select(*GROUP), GROUP, "left_semi")
-    loads = _local_components(small, dense_side)
+    loads = _local_components(small, dense_entries)
     if sizes.filter(F.col("nnz") > max_task_cells).limit(1).count() > 0:
         large = join_on(cells, sizes.filter(F.col("nnz") > max_task_cells).select(*GROUP), GROUP, "left_semi")
         loads = loads.unionByName(_distributed_components(large))
@@ -201,7 +230,7 @@ def component_summary(cells: DataFrame, loadings: DataFrame) -> DataFrame:
 def leading_components(
     cells: DataFrame,
     max_task_cells: int = DEFAULT_MAX_TASK_CELLS,
-    dense_side: int = DEFAULT_DENSE_SIDE,
+    dense_entries: int = DEFAULT_DENSE_ENTRIES,
 ) -> tuple[DataFrame, DataFrame]:
     """Decompose every group of `cells` (query, url, uid, row_query).
 
@@ -209,7 +238,7 @@ def leading_components(
       components: query, url, sigma, energy, variance, nnz, n_users, n_queries
       loadings:   query, url, row_query, u, sigma
     """
-    loads = leading_loadings(cells, max_task_cells, dense_side)
+    loads = leading_loadings(cells, max_task_cells, dense_entries)
     return component_summary(cells, loads), loads
 
 
