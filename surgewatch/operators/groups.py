@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surgewatch.functions.columns import group_join_condition
+from surgewatch.functions.columns import group_join_condition, join_on
 
 GROUP = ["query", "url"]
 
@@ -132,41 +132,29 @@ def classify_groups(groups: DataFrame, min_focusness: float, min_dim: int | None
     return groups.withColumn("kind", kind)
 
 
-def index_cells(cells: DataFrame) -> DataFrame:
+def index_cells(cells: DataFrame, hot_group: int = 200_000) -> DataFrame:
     """Dense zero-based row (query) and column (user) numbers within each group.
 
-    Numbers follow key order, so they are deterministic. Computed as ranks of
-    the distinct labels joined back, which keeps the window inputs to one row
-    per label rather than one per cell.
+    Numbers follow key order, so they are deterministic. They are ranks of
+    the distinct labels joined back, so ranking sees one row per label, not
+    per cell; a group with more than `hot_group` distinct labels is ranked
+    with a range sort across tasks rather than in one window partition.
     Adds row, col.
     """
-    w_row = Window.partitionBy("query", "url").orderBy("row_query")
-    w_col = Window.partitionBy("query", "url").orderBy("uid")
-    rows = (
-        cells.select("query", "url", "row_query").distinct()
-        .withColumn("row", (F.row_number().over(w_row) - 1).cast("int"))
+    from surgewatch.operators.spectral import rank_within
+
+    def numbered(label: str, out: str) -> DataFrame:
+        labels = cells.select("query", "url", label).distinct()
+        sizes = labels.groupBy("query", "url").agg(F.count(F.lit(1)).alias("_n"))
+        labels = join_on(labels, sizes, ["query", "url"])
+        small = rank_within(labels.filter(F.col("_n") <= hot_group), ["query", "url"], label, "_r", hot=False)
+        large = rank_within(labels.filter(F.col("_n") > hot_group), ["query", "url"], label, "_r", hot=True)
+        return small.unionByName(large).select("query", "url", label, (F.col("_r") - 1).cast("int").alias(out))
+
+    with_rows = join_on(cells, numbered("row_query", "row"), ["query", "url", "row_query"])
+    return join_on(with_rows, numbered("uid", "col"), ["query", "url", "uid"]).select(
+        "query", "url", "uid", "row_query", "submits", "row", "col"
     )
-    cols = (
-        cells.select("query", "url", "uid").distinct()
-        .withColumn("col", (F.row_number().over(w_col) - 1).cast("int"))
-    )
-    c1 = cells.alias("c")
-    r = rows.alias("r")
-    k = cols.alias("k")
-    out = c1.join(
-        r,
-        F.col("c.query").eqNullSafe(F.col("r.query"))
-        & F.col("c.url").eqNullSafe(F.col("r.url"))
-        & (F.col("c.row_query") == F.col("r.row_query")),
-        "inner",
-    ).join(
-        k,
-        F.col("c.query").eqNullSafe(F.col("k.query"))
-        & F.col("c.url").eqNullSafe(F.col("k.url"))
-        & (F.col("c.uid") == F.col("k.uid")),
-        "inner",
-    )
-    return out.select("c.query", "c.url", "c.uid", "c.row_query", "c.submits", "r.row", "k.col")
 
 
 def pack_matrices(indexed: DataFrame) -> DataFrame:

@@ -263,26 +263,30 @@ def user_residuals(cells: DataFrame, loadings: DataFrame) -> DataFrame:
 DEFAULT_HOT_TIE = 200_000
 
 
-def _rank_in_ties(rows: DataFrame, keys, hot: bool) -> DataFrame:
-    """Rank by uid within each tie set (keys). Small tie sets use a window;
-    hot ones are range-partitioned on (keys, uid) so one tie set spreads over
-    many tasks, ranked locally and shifted by the sizes of the earlier
-    partitions of the same tie set."""
+def rank_within(rows: DataFrame, keys, order: str, out: str, hot: bool) -> DataFrame:
+    """Adds `out`, the 1-based rank of `order` (unique within a key) inside
+    each key. Small keys use a window; hot ones are range-partitioned on
+    (keys, order) so one key spreads over many tasks, ranked locally and
+    shifted by the sizes of the earlier partitions of the same key."""
     if not hot:
-        w = Window.partitionBy(*keys).orderBy("uid")
-        return rows.withColumn("tie_rank", F.row_number().over(w))
+        w = Window.partitionBy(*keys).orderBy(order)
+        return rows.withColumn(out, F.row_number().over(w))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from sampling and partition ids from placement, so the
     # ranged rows are materialised once and both uses below read the same copy.
-    ranged = cut_lineage(rows.repartitionByRange(parts, *keys, "uid").withColumn("_pid", F.spark_partition_id()))
+    ranged = cut_lineage(rows.repartitionByRange(parts, *keys, order).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("uid"))
+        "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(order))
     )
     sizes = ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     ranked = join_on(local, offsets, list(keys) + ["_pid"])
-    return ranked.withColumn("tie_rank", F.col("_off") + F.col("_local")).drop("_pid", "_local", "_off")
+    return ranked.withColumn(out, F.col("_off") + F.col("_local")).drop("_pid", "_local", "_off")
+
+
+def _rank_in_ties(rows: DataFrame, keys, hot: bool) -> DataFrame:
+    return rank_within(rows, keys, "uid", "tie_rank", hot)
 
 
 def select_bot_users(residuals: DataFrame, correlated: DataFrame, hot_tie: int = DEFAULT_HOT_TIE) -> DataFrame:

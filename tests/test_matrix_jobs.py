@@ -195,3 +195,12 @@ def test_hot_tie_ranking_matches_window(spark, stage):
     )
     hot = select_bot_users(s["residuals"], s["correlated"], hot_tie=1)
     assert set(map(tuple, hot.collect())) == set(map(tuple, ref.collect())) == set(map(tuple, s["bots"].collect()))
+
+
+def test_index_cells_hot_path_matches(spark, stage):
+    from surgewatch.operators.groups import index_cells
+
+    cells, _ = stage
+    a = set(map(tuple, index_cells(cells).collect()))
+    b = set(map(tuple, index_cells(cells, hot_group=1).collect()))
+    assert a == b and len(a) == cells.count()

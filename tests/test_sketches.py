@@ -75,3 +75,17 @@ def test_request_quantiles(spark, sf001):
         hi = sum(1 for x in ns if x <= v)
         target = p * m
         assert lo - 0.01 * m <= target <= hi + 0.01 * m
+
+
+def test_applied_keys_match_key_table(spark, odd):
+    import tempfile
+
+    d = tempfile.mkdtemp(prefix="surgewatch-keys-")
+    keys = {(r.kind, r.text): r.key for r in S.surrogate_keys(spark, odd, out_dir=d).collect()}
+    raw = spark.read.parquet(f"{odd}/search_log.parquet").select("request_id", F.col("user.id").alias("uid"), "ip")
+    keyed = {r.request_id: (r.uid, r.ip) for r in spark.read.parquet(f"{d}/requests").collect()}
+    for r in raw.collect():
+        if r.request_id in keyed:
+            uid, ip = keyed[r.request_id]
+            assert uid == keys[("user", r.uid)]
+            assert ip == (None if r.ip is None else keys[("ip", r.ip)])
