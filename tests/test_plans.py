@@ -42,7 +42,9 @@ def test_no_cartesian_products(spark, sf001):
 
 
 def test_python_only_in_spectral_kernel(spark, sf001):
-    assert "FlatMapGroupsInPandas" in _plan(M.leading_component(spark, sf001))
+    from surgewatch.operators.spectral import leading_loadings
+
+    assert "FlatMapGroupsInPandas" in _plan(leading_loadings(M.unpack_matrices(spark, sf001)))
     for df in (S.query_divergence(spark, sf001), M.group_focusness(spark, sf001), D.extract_suspicious_pairs(spark, sf001)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
