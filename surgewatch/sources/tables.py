@@ -9,5 +9,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A small table written as one Parquet row group is read by one task, and
+    the per-row work after the scan (validation, JSON parsing, exploding
+    results) would then run on one core. Such scans are spread round-robin;
+    large tables, whose scans already have many splits, are left as they are.
+    Filters and column pruning still reach the scan through the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread_small_scan(spark.read.parquet(table_path(tables_dir, name)))
