@@ -3,7 +3,6 @@ pairs, groups and flagged users."""
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from surgewatch.params import DetectionParams
 from surgewatch.plans import detection_jobs as D

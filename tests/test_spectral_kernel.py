@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from surgewatch.operators.spectral import leading_loadings, leading_vector
 

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from surgewatch.operators.clicks import click_events, click_facts, click_histogram
+from surgewatch.operators.clicks import click_facts
 from surgewatch.operators.groups import group_focusness, user_query_counts
 from surgewatch.operators.profile import user_stats, with_request_flags
 from surgewatch.operators.report import feature_averages, top_shared
