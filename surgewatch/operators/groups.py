@@ -147,9 +147,11 @@ def index_cells(cells: DataFrame, hot_group: int = 200_000) -> DataFrame:
         labels = cells.select("query", "url", label).distinct()
         sizes = labels.groupBy("query", "url").agg(F.count(F.lit(1)).alias("_n"))
         labels = join_on(labels, sizes, ["query", "url"])
-        small = rank_within(labels.filter(F.col("_n") <= hot_group), ["query", "url"], label, "_r", hot=False)
-        large = rank_within(labels.filter(F.col("_n") > hot_group), ["query", "url"], label, "_r", hot=True)
-        return small.unionByName(large).select("query", "url", label, (F.col("_r") - 1).cast("int").alias(out))
+        ranked = rank_within(labels.filter(F.col("_n") <= hot_group), ["query", "url"], label, "_r", hot=False)
+        if sizes.filter(F.col("_n") > hot_group).limit(1).count() > 0:
+            large = rank_within(labels.filter(F.col("_n") > hot_group), ["query", "url"], label, "_r", hot=True)
+            ranked = ranked.unionByName(large)
+        return ranked.select("query", "url", label, (F.col("_r") - 1).cast("int").alias(out))
 
     with_rows = join_on(cells, numbered("row_query", "row"), ["query", "url", "row_query"])
     return join_on(with_rows, numbered("uid", "col"), ["query", "url", "uid"]).select(

@@ -307,9 +307,10 @@ def select_bot_users(residuals: DataFrame, correlated: DataFrame, hot_tie: int =
     w = Window.partitionBy(*GROUP).orderBy("rr").rowsBetween(Window.unboundedPreceding, -1)
     ties = ties.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0))).filter(F.col("before") < F.col("k"))
     cand = join_on(r.drop("k"), ties.select(*keys, "k", "before", "n"), keys)
-    small = _rank_in_ties(cand.filter(F.col("n") <= hot_tie), keys, hot=False)
-    large = _rank_in_ties(cand.filter(F.col("n") > hot_tie), keys, hot=True)
-    ranked = small.unionByName(large).withColumn("rank", (F.col("before") + F.col("tie_rank")).cast("int"))
+    ranked = _rank_in_ties(cand.filter(F.col("n") <= hot_tie), keys, hot=False)
+    if ties.filter(F.col("n") > hot_tie).limit(1).count() > 0:
+        ranked = ranked.unionByName(_rank_in_ties(cand.filter(F.col("n") > hot_tie), keys, hot=True))
+    ranked = ranked.withColumn("rank", (F.col("before") + F.col("tie_rank")).cast("int"))
     return ranked.filter(F.col("rank") <= F.col("k")).select(*GROUP, "uid", "rank", "residual")
 
 
