@@ -234,16 +234,26 @@ def spectral_group_scan(spark: SparkSession, tables_dir: str, params: DetectionP
 
 
 def export_leading_vectors(spark: SparkSession, tables_dir: str, params: DetectionParams = DEFAULTS, out_dir: str | None = None) -> DataFrame:
-    """Each correlated group's leading left vector over its queries, with its
-    submits, variance and k; written as Parquet."""
-    s = spectral_stage(_cells(spark, tables_dir), params)
+    """Each correlated group's leading left vector over the query keys of its
+    matrix, with the query's submits, the group's variance and k; written as
+    Parquet. A listed query without cells is a zero row: u 0, submits 0."""
+    valid = _valid(spark, tables_dir)
+    s = spectral_stage(cut_lineage(unpack_op(valid)), params)
     corr = s["correlated"].select(*GROUP, "variance", "k")
+    rows = join_on(valid.select(*GROUP, F.explode(F.array_distinct("qhashes")).alias("row_query")), corr, GROUP)
     subs = join_on(s["cand_cells"], corr.select(*GROUP), GROUP, "left_semi").groupBy(*GROUP, "row_query").agg(
         F.sum("submits").cast("long").alias("submits")
     )
-    vec = join_on(join_on(s["loadings"].select(*GROUP, "row_query", "u"), corr, GROUP), subs, GROUP + ["row_query"])
+    vec = join_on(join_on(rows, s["loadings"].select(*GROUP, "row_query", "u"), GROUP + ["row_query"], "left"), subs, GROUP + ["row_query"], "left")
     out_dir = out_dir or work_dir(spark, "leading-vectors")
-    vec.select(*GROUP, "row_query", "u", "submits", "variance", "k").write.mode("errorifexists").parquet(out_dir)
+    vec.select(
+        *GROUP,
+        "row_query",
+        F.coalesce("u", F.lit(0.0)).alias("u"),
+        F.coalesce("submits", F.lit(0)).cast("long").alias("submits"),
+        "variance",
+        "k",
+    ).write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
