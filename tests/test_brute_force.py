@@ -109,3 +109,52 @@ def test_pairs_match_python(spark, seed):
     assert all(abs(got_kld[q] - exp_kld[q]) < 1e-9 for q in got_kld)
     got_pairs = {(r.query, r.url) for r in suspicious_pairs(dist, div, 0.05, 1).collect()}
     assert exp_pairs and got_pairs == exp_pairs
+
+
+def test_user_stats_match_python(spark):
+    from surgewatch.operators.profile import user_stats, with_request_flags
+
+    rng = random.Random(5)
+    rows = []
+    for rid in range(300):
+        t = rng.uniform(900, 1100)
+        rows.append(
+            request(
+                rid,
+                round(t, 3),
+                query=rng.choice(["a", "b", "c"]),
+                uid=rng.choice(["u1", "u2", "u3", "u4"]),
+                created=rng.choice([800, 850, None]),
+                ip=rng.choice(["1", "2", None]),
+                ua=rng.choice(["A", "", None]),
+                rss=rng.choice([None, None, "false", "1"]),
+                limit=rng.choice(["10", "10", "10.0", "50", None]),
+                js=rng.choice(["0", "3", None, "n/a"]),
+                result=[("x", ["c"])],
+                source="current",
+            )
+        )
+    got = {r.uid: r for r in user_stats(with_request_flags(valid_requests(log_frame(spark, rows)))).collect()}
+    per = defaultdict(list)
+    for r in rows:
+        per[r[4]["id"]].append(r)
+
+    def rate(k, n):
+        return math.floor((2000 * k + n) / (2 * n)) / 1000
+
+    for uid, rs in per.items():
+        g = got[uid]
+        n = len(rs)
+        assert g.reqs == n
+        assert g.no_js_rate == rate(sum(1 for r in rs if r[10] == "0"), n)
+        assert g.rss_rate == rate(sum(1 for r in rs if r[8] is not None), n)
+        assert g.limit_rate == rate(sum(1 for r in rs if r[9] is not None and r[9] != "10"), n)
+        assert g.queries == sorted({r[3] for r in rs})
+        assert g.uas == sorted({r[7] or "" for r in rs})
+        assert g.ips == sorted({r[6] for r in rs if r[6] is not None})
+        latest = max(rs, key=lambda r: (float(r[2]), -1 if r[4]["created"] is None else r[4]["created"]))
+        assert g.created == latest[4]["created"]
+        if g.created is None:
+            assert g.tspan is None
+        else:
+            assert g.tspan == pytest.approx(round(float(latest[2]) - g.created, 2), abs=0.006)
