@@ -147,3 +147,33 @@ def test_default_threshold_runs_whole_chain(spark, sf001):
     assert flagged.columns == ["query", "url", "uid", "kind", "score"]
     counters = D.run_counters(spark, sf001).collect()[0]
     assert counters.n_links == counters.n_memberships
+
+
+def test_restart_reads_finished_stages_back(spark, sf001):
+    import os
+    import tempfile
+
+    d = tempfile.mkdtemp(prefix="surgewatch-reread-")
+    log = read_table(spark, sf001, "search_log")
+    with pytest.raises(StopRequested):
+        run_detection(spark, log, d, P, stop_after="cells")
+    stamps = {n: os.stat(os.path.join(d, n)).st_mtime_ns for n in ("histogram", "pairs", "members", "cells")}
+    run_detection(spark, log, d, P)
+    assert stamps == {n: os.stat(os.path.join(d, n)).st_mtime_ns for n in stamps}
+    assert StageStore(spark, d).completed(STAGES) == list(STAGES)
+
+
+def test_failed_stage_stops_the_run(spark, sf001, monkeypatch):
+    import tempfile
+
+    import surgewatch.plans.detection as det
+
+    def broken(*_):
+        raise RuntimeError("stage failed")
+
+    monkeypatch.setattr(det, "group_cells", broken)
+    d = tempfile.mkdtemp(prefix="surgewatch-fail-")
+    with pytest.raises(RuntimeError, match="stage failed"):
+        run_detection(spark, read_table(spark, sf001, "search_log"), d, P)
+    done = StageStore(spark, d).completed(STAGES)
+    assert "profiles" in done and "cells" not in done and "flagged" not in done
