@@ -9,7 +9,7 @@ from surgewatch.plans import detection_jobs as D
 from surgewatch.plans.detection import STAGES, StopRequested, run_detection
 from surgewatch.plans.store import StageStore
 from surgewatch.sources.tables import read_table
-from tests.oracle import assert_same, duck, spark_rows
+from tests.sql_check import assert_same, duck, spark_rows
 
 P = DetectionParams(min_users=10)
 

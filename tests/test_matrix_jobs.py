@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from surgewatch.operators.spectral import leading_loadings
 from surgewatch.functions.columns import join_on
 from surgewatch.plans import matrix_jobs as M
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 JOBS = [
     (M.validate_group_matrices, M.VALIDATE_GROUP_MATRICES_SQL),

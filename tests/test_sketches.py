@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from surgewatch.operators.keys import assign_keys
 from surgewatch.plans import sketch_jobs as S
 from surgewatch.plans.shift_jobs import CLICK_HISTOGRAM_SQL
-from tests.oracle import duck
+from tests.sql_check import duck
 
 
 def test_surrogate_keys_unique_and_complete(spark, odd):
