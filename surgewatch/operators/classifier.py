@@ -37,7 +37,9 @@ def account_features(requests: DataFrame, default_limit: str = "10") -> DataFram
     """One feature row per account with current-folder requests."""
     flagged = with_request_flags(requests.filter(F.col("source") == "current"), default_limit)
     clicks = F.aggregate(
-        F.col("result"), F.lit(0).cast("long"), lambda acc, r: acc + F.coalesce(F.size(r["clicks"]), F.lit(0)).cast("long")
+        F.col("result"),
+        F.lit(0).cast("long"),
+        lambda acc, r: acc + F.when(r["clicks"].isNotNull(), F.size(r["clicks"])).otherwise(0).cast("long"),
     )
     any_click = F.exists("result", lambda r: r["clicks"].isNotNull())
     per = flagged.withColumn("_clicks", clicks).withColumn("_no_click", ~any_click)
