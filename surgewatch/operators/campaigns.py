@@ -65,7 +65,8 @@ def campaign_components(groups: DataFrame, members: DataFrame, max_rounds: int =
     """Connected components of groups linked by shared members.
 
     Min-label propagation over the bipartite group-user graph, one round
-    being two joins and two grouped minimums. Each round's labels are
+    being two joins and two grouped minimums plus a pointer-jumping join on
+    the group labels. Each round's labels are
     persisted and every few rounds checkpointed, so lineage stays short and a
     lost executor replays at most a few rounds. Stops when no label changes.
     Output: query, url, comp_query, comp_url, n_groups, n_members.
@@ -75,9 +76,15 @@ def campaign_components(groups: DataFrame, members: DataFrame, max_rounds: int =
     for rnd in range(1, max_rounds + 1):
         user_label = edges.join(labels, "g").groupBy("uid").agg(F.min("label").alias("ul"))
         pulled = edges.join(user_label, "uid").groupBy("g").agg(F.min("ul").alias("nl"))
-        nxt = labels.join(pulled, "g", "left").select(
+        step = labels.join(pulled, "g", "left").select(
             "g", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"), F.col("label").alias("old")
         )
+        # Pointer jumping: a group also takes its label's own label, so long
+        # chains of overlapping groups collapse in logarithmically many rounds.
+        parent = step.select(F.col("g").alias("_p"), F.col("label").alias("_pl"))
+        nxt = step.join(parent, step["label"] == parent["_p"], "left").select(
+            "g", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"), "old"
+        )
         nxt = cut_lineage(nxt) if rnd % every == 0 else nxt.persist()
         changed = nxt.filter(F.col("label") != F.col("old")).limit(1).count()
         labels.unpersist()

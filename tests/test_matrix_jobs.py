@@ -204,3 +204,16 @@ def test_index_cells_hot_path_matches(spark, stage):
     a = set(map(tuple, index_cells(cells).collect()))
     b = set(map(tuple, index_cells(cells, hot_group=1).collect()))
     assert a == b and len(a) == cells.count()
+
+
+def test_campaign_chain(spark):
+    from surgewatch.operators.campaigns import campaign_components
+
+    # A made-up chain of 40 groups, each sharing one member with the next.
+    members = spark.createDataFrame(
+        [(i, 0, f"u{i}") for i in range(40)] + [(i + 1, 0, f"u{i}") for i in range(39)], "query long, url long, uid string"
+    )
+    groups = members.select("query", "url").distinct()
+    rows = campaign_components(groups, members).collect()
+    assert len(rows) == 40
+    assert {(r.comp_query, r.n_groups, r.n_members) for r in rows} == {(0, 40, 40)}
