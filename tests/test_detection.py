@@ -177,3 +177,18 @@ def test_failed_stage_stops_the_run(spark, sf001, monkeypatch):
         run_detection(spark, read_table(spark, sf001, "search_log"), d, P)
     done = StageStore(spark, d).completed(STAGES)
     assert "profiles" in done and "cells" not in done and "flagged" not in done
+
+
+def test_distributed_decomposition_on_log_groups(spark, run_dir):
+    from pyspark.sql import functions as F
+
+    from surgewatch.functions.columns import join_on
+    from surgewatch.operators.spectral import leading_loadings
+
+    store = StageStore(spark, run_dir)
+    groups = store.read("groups").filter((F.col("n_users") >= 3) & (F.col("n_queries") >= 3)).select("query", "url")
+    cells = join_on(store.read("cells"), groups, ["query", "url"], "left_semi")
+    local = {(r.query, r.url, r.row_query): (r.u, r.sigma) for r in leading_loadings(cells).collect()}
+    spread = {(r.query, r.url, r.row_query): (r.u, r.sigma) for r in leading_loadings(cells, max_task_cells=0).collect()}
+    assert local and local.keys() == spread.keys()
+    assert all(abs(local[k][1] - spread[k][1]) < 1e-8 for k in local)
