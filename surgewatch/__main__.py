@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from surgewatch.params import DetectionParams
 
@@ -39,7 +39,8 @@ def _jobs():
             fn = getattr(module, name)
             code = getattr(fn, "__code__", None)
             if callable(fn) and code is not None and fn.__module__ == module.__name__ and not name.startswith("_"):
-                if code.co_varnames[:2] == ("spark", "tables_dir"):
+                returns = getattr(fn, "__annotations__", {}).get("return")
+                if code.co_varnames[:2] == ("spark", "tables_dir") and returns in ("DataFrame", DataFrame):
                     jobs[name] = fn
     return jobs
 
