@@ -28,7 +28,6 @@ from surgewatch.operators.groups import (
     group_cells,
     group_focusness,
     index_cells,
-    pack_matrices,
     query_dictionary,
     suspect_requests,
     suspicious_users,
@@ -92,10 +91,12 @@ def compute_pairs(hist: DataFrame, params: DetectionParams) -> DataFrame:
     return suspicious_pairs(dist, div, params.min_kld, params.min_users)
 
 
-def packed_groups(cells: DataFrame, groups: DataFrame) -> DataFrame:
-    """Packed matrices with their routing, for the focused/remaining outputs."""
-    packed = pack_matrices(index_cells(cells))
-    return join_on(packed, groups.select(*GROUP, "focusness", "kind"), GROUP)
+def indexed_groups(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every group's cells with dense zero-based row and column numbers and
+    the group's routing, for the focused/remaining outputs. Kept long (one
+    row per cell) so no group is gathered into one row; `pack_matrices`
+    turns it into one packed row per group where an export needs that."""
+    return join_on(index_cells(cells), groups.select(*GROUP, "focusness", "kind"), GROUP)
 
 
 def flagged_users(cells: DataFrame, groups: DataFrame, bots: DataFrame, components: DataFrame) -> DataFrame:
@@ -196,7 +197,7 @@ def run_detection(
     groups = stage("groups", lambda: classify_groups(group_focusness(cells), params.min_focusness))
     if finished("groups") or finished("cells"):
         return out
-    stage("matrices", lambda: packed_groups(cells, groups), partition_by=["kind"])
+    stage("matrices", lambda: indexed_groups(cells, groups), partition_by=["kind"])
     if finished("matrices"):
         return out
     stage("user_stats", lambda: user_stats(suspects))
