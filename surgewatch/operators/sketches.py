@@ -19,7 +19,7 @@ def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
     return kept
 
 
-def heavy_hitters(df: DataFrame, col: str, min_share: float, counters: int = 4000) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, min_share: float, counters: int = 2000) -> DataFrame:
     """Values of `col` holding at least `min_share` of the non-null rows, in
     one pass over the data.
 
@@ -28,7 +28,9 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, counters: int = 400
     added up with a partial aggregation, which keeps the per-value error at
     most n / (counters + 1). Estimates are the summed counters plus half that
     bound, so each is within n / (2 (counters + 1)) of the truth, and values
-    are kept when the estimate reaches min_share minus that half bound.
+    are kept when the estimate reaches min_share minus that half bound. With
+    2000 counters the bound is 0.00025 of all rows, and the summaries a
+    partition contributes stay at most 2000 rows whatever its size.
     Output: `col`, share_est.
     """
     key = "_v"
