@@ -61,19 +61,20 @@ def group_overlap(members: DataFrame) -> DataFrame:
     )
 
 
-def campaign_components(groups: DataFrame, members: DataFrame, max_rounds: int = 10_000, every: int = 4) -> DataFrame:
+def campaign_components(groups: DataFrame, members: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Connected components of groups linked by shared members.
 
     Min-label propagation over the bipartite group-user graph, one round
     being two joins and two grouped minimums plus a pointer-jumping join on
-    the group labels. Each round's labels are
-    persisted and every few rounds checkpointed, so lineage stays short and a
-    lost executor replays at most a few rounds. Stops when no label changes.
+    the group labels. Each round's labels are checkpointed (the label table
+    has one row per group, far smaller than the memberships), so every round
+    plans over a short lineage and a lost executor replays at most one round.
+    Stops when no label changes.
     Output: query, url, comp_query, comp_url, n_groups, n_members.
     """
     edges = cut_lineage(members.select(_g().alias("g"), "uid").distinct())
     labels = cut_lineage(groups.select(_g().alias("g")).distinct().withColumn("label", F.col("g")))
-    for rnd in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         user_label = edges.join(labels, "g").groupBy("uid").agg(F.min("label").alias("ul"))
         pulled = edges.join(user_label, "uid").groupBy("g").agg(F.min("ul").alias("nl"))
         step = labels.join(pulled, "g", "left").select(
@@ -85,9 +86,8 @@ def campaign_components(groups: DataFrame, members: DataFrame, max_rounds: int =
         nxt = step.join(parent, step["label"] == parent["_p"], "left").select(
             "g", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"), "old"
         )
-        nxt = cut_lineage(nxt) if rnd % every == 0 else nxt.persist()
+        nxt = cut_lineage(nxt)
         changed = nxt.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
         labels = nxt.select("g", "label")
         if changed == 0:
             break
