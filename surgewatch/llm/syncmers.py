@@ -16,32 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surgewatch.llm.runs import MIX, distinct, run_hashes, sliding_min
 from surgewatch.llm.tables import read_columns
 
 K = 12
 S = 6
 ANCHORS = 128  # anchors in a fingerprint
-MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of `length` codes, built from runs of half the length."""
-    if length == 1:
-        h = (codes.astype(np.uint64) + np.uint64(1)) * MIX
-        return h ^ (h >> np.uint64(32))
-    half = length // 2
-    short = run_hashes(codes, half)
-    h = short[: len(short) - (length - half)] * np.uint64(0xC2B2AE3D27D4EB4F) + short[length - half :]
-    return h ^ (h >> np.uint64(29))
-
-
-def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    low, done = values, 1
-    while done < width:
-        step = min(done, width - done)
-        low = np.minimum(low[:-step], low[step:])
-        done += step
-    return low
 
 
 def syncmers(text: str, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray]:
@@ -60,11 +40,6 @@ def syncmers(text: str, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray]
     return at, h ^ (h >> np.uint64(32))
 
 
-def distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
-
-
 def fingerprint(text: str, anchors: int = ANCHORS) -> np.ndarray:
     """The `anchors` smallest distinct anchor hashes of the whole text, in order.
 
