@@ -85,15 +85,19 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     return s.select("source_no", block.alias("block"), words.alias("words"), turn.alias("turn"))
 
 
+def word_count(text: str = "text"):
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7, **rule) -> DataFrame:
-    """Add size (words of the text), source_size, target and taken: how many of
-    a document's words the mix reads, repeats counted.
+    """Add source_size, target and taken: how many of a document's words the mix
+    reads, repeats counted. `docs` has doc_id, source and size (in words).
 
-    A null text has no words and is never taken. Repeated rows are separate
+    A document without words is never taken; repeated rows are separate
     documents. The shuffle depends on doc_id and `seed` alone, so reruns
     agree."""
-    sized = packed(docs).withColumn("size", F.coalesce(F.regexp_count(F.col(DOC)["text"], F.lit(WORD)), F.lit(0)).cast("long"))
-    sized = stored(sized.withColumn("source", F.col(DOC)["source"]), "sizes")
+    size = F.coalesce(F.col(DOC)["size"], F.lit(0)).cast("long")
+    sized = stored(packed(docs).select(DOC, size.alias("size"), F.col(DOC)["source"].alias("source")), "sizes")
     targets = stored(source_targets(sized, **rule), "targets")
     own = targets.select(F.col("source").alias("s"), "source_no", "source_size", "source_start", "target")
     placed = sized.join(own, F.col("source").eqNullSafe(F.col("s"))).drop("s", "source")
@@ -110,7 +114,6 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7,
     mixed = placed.join(taken, "position", "left")
     return unpacked(
         mixed,
-        size=F.col("size"),
         source_size=F.col("source_size"),
         target=F.col("target"),
         taken=F.coalesce("taken", F.lit(0)).cast("long"),
@@ -121,6 +124,6 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all documents: sources weigh 3, 1, 2 in turn and share 150% of all
     words, none giving more than twice its own. Returns what the mix takes of
     every document."""
-    return mix_sources(read_columns(spark, tables_dir, "documents", "doc_id", "source", "text")).select(
-        "doc_id", "size", "source_size", "target", "taken"
-    )
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "source", "text")
+    sized = docs.select("doc_id", "source", word_count().alias("size"))
+    return mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken")
