@@ -29,14 +29,17 @@ from surgewatch.llm.tables import read_columns, stored
 
 SHINGLE = 5
 PERCENT = 75  # least similarity
-COORDINATES = 64  # minwise tokens of a document
+COORDINATES = 64  # minwise tokens that nodes branch on
+COMPARED = 256  # minwise tokens of which two bits are compared
 TREES = 12  # leaves one link at the least similarity in a million unmet
 LEVELS = 2  # branchings before documents are first compared
-SMALL = 100  # members apart from a node's main component that are compared with all
-#: Of 64 tokens known by 2 bits, a pair at the least similarity differs in 12 on average, in over 29 once in ten million.
-MAX_DIFFERENT = 29
+SMALL = 2000  # members apart from a node's main component that are compared with all
+#: Of 256 tokens known by 2 bits, a pair at the least similarity differs in 48 on average, in over 71 once in ten thousand.
+MAX_DIFFERENT = 71
+SKETCH = [f"bits{i}" for i in range(2 * COMPARED // 64)]
+MAX_BROADCAST = 4_000_000  # ids, 8 bytes each
 
-_factors = np.random.default_rng(20).integers(1 << 62, 1 << 63, COORDINATES, np.uint64) | np.uint64(1)
+_factors = np.random.default_rng(20).integers(1 << 30, 1 << 32, COMPARED, np.uint32) | np.uint32(1)
 
 
 def shingle_set(text: bytes | None, known: WordHashes) -> np.ndarray:
@@ -50,11 +53,11 @@ def shingle_set(text: bytes | None, known: WordHashes) -> np.ndarray:
 
 def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     """For each random order of all shingles, the first one of the set."""
-    low = np.full(COORDINATES, ~np.uint64(0))
-    for at in range(0, len(shingles), 2048):
-        low = np.minimum(low, (shingles[at : at + 2048, None] * _factors).min(0))
-    low = (low ^ (low >> np.uint64(31))) * MIX
-    return (low >> np.uint64(32)).astype(np.uint32)
+    low, short = np.full(COMPARED, ~np.uint32(0)), (shingles >> np.uint64(32)).astype(np.uint32)
+    for at in range(0, len(short), 256):
+        low = np.minimum(low, (short[None, at : at + 256] * _factors[:, None]).min(1))
+    low = (low ^ (low >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+    return low ^ (low >> np.uint32(13))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -77,7 +80,7 @@ def branch(nodes: np.ndarray, rows: np.ndarray, tokens: np.ndarray) -> tuple[np.
     return np.concatenate(children), np.concatenate(owners)
 
 
-SUMMARY = "struct<n_shingles: bigint, same: binary, tokens: binary, low: bigint, high: bigint, nodes: array<bigint>>"
+SUMMARY = f"struct<n_shingles: bigint, same: binary, tokens: binary, nodes: array<bigint>, {', '.join(f'{b}: bigint' for b in SKETCH)}>"
 
 
 def summaries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -85,7 +88,7 @@ def summaries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     tokens, two bits of each, and the nodes it first reaches in every tree."""
     known = WordHashes()
     for texts in batches:
-        sizes, same, tokens = [], [], np.zeros((len(texts), COORDINATES), np.uint32)
+        sizes, same, tokens = [], [], np.zeros((len(texts), COMPARED), np.uint32)
         for i, text in enumerate(texts.cast(pa.binary())):
             shingles = shingle_set(text.as_py(), known)
             sizes.append(len(shingles))
@@ -96,12 +99,12 @@ def summaries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             nodes, rows = branch(nodes, rows, tokens)
         order = np.argsort(rows, kind="stable")
         bounds = np.searchsorted(rows[order], np.arange(len(texts) + 1)).astype(np.int32)
-        bits = [np.packbits((tokens >> b & 1).astype(np.uint8), axis=1).view(np.int64)[:, 0] for b in range(2)]
+        bits = [np.packbits((tokens >> b & 1).astype(np.uint8), axis=1).view(np.int64) for b in range(2)]
         columns = [
-            pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array([t.tobytes() for t in tokens], pa.binary()),
-            pa.array(bits[0]), pa.array(bits[1]), pa.ListArray.from_arrays(bounds, nodes[order].view(np.int64)),
+            pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array([t[:COORDINATES].tobytes() for t in tokens], pa.binary()),
+            pa.ListArray.from_arrays(bounds, nodes[order].view(np.int64)), *(pa.array(c) for b in bits for c in b.T),
         ]
-        yield pa.StructArray.from_arrays(columns, ["n_shingles", "same", "tokens", "low", "high", "nodes"])
+        yield pa.StructArray.from_arrays(columns, ["n_shingles", "same", "tokens", "nodes", *SKETCH])
 
 
 def branch_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,14 +112,14 @@ def branch_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, COORDINATES)
         nodes = batch.column("node").to_numpy().view(np.uint64)
         children, rows = branch(nodes, np.arange(len(nodes)), tokens)
-        yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(rows)), pa.array(children.view(np.int64))], ["doc", "node"])
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), pa.array(children.view(np.int64))], ["id", "node"])
 
 
 def may_link(a: str, b: str) -> Column:
     """Cheap test that hardly any linked pair fails: set sizes and token bits."""
-    different = F.bit_count(
-        F.col(f"{a}.low").bitwiseXOR(F.col(f"{b}.low")).bitwiseOR(F.col(f"{a}.high").bitwiseXOR(F.col(f"{b}.high")))
-    )
+    differs = [F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}")) for bits in SKETCH]
+    half = len(SKETCH) // 2
+    different = sum((F.bit_count(x.bitwiseOR(y)) for x, y in zip(differs[:half], differs[half:], strict=True)), F.lit(0))
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     return (F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT) & (different <= MAX_DIFFERENT)
 
@@ -133,7 +136,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         for texts in batches:
             yield pa.array([shingle_set(t.as_py(), known).view(np.int64) for t in texts.cast(pa.binary())], pa.list_(pa.int64()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
+    if ids.count() <= MAX_BROADCAST:  # else both sides are shuffled
+        ids = F.broadcast(ids)
     full = docs.join(ids, "doc_id", "left_semi").select("doc_id", F.arrow_udf(sets, "array<bigint>")("text").alias("own"))
     full = stored(full, "shingle-sets")
     both = pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
@@ -150,15 +155,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     known = stored(docs.select("doc_id", F.arrow_udf(summaries, SUMMARY)("text").alias("s")).select("doc_id", "s.*"), "summaries")
     first = known.filter("n_shingles > 0 and doc_id is not null").groupBy("same")
-    first = first.agg(F.min_by(F.struct("doc_id", F.col("n_shingles").alias("n"), "low", "high", "tokens", "nodes"), "doc_id").alias("d"))
+    first = first.agg(F.min_by(F.struct("doc_id", F.col("n_shingles").alias("n"), "tokens", "nodes", *SKETCH), "doc_id").alias("d"))
     first = stored(first.select("same", "d.*"), "different-sets")
-    doc = F.struct(F.col("doc_id").alias("id"), "n", "low", "high").alias("doc")
-    rows = first.select(doc, F.explode("nodes").alias("node"))
+    sketches = first.select(F.col("doc_id").alias("id"), F.struct(F.col("doc_id").alias("id"), "n", *SKETCH).alias("doc"))
+    rows = first.select(F.col("doc_id").alias("id"), F.explode("nodes").alias("node"))
     links = compared = None
     while True:
         # One random member of each node against all others of it.
-        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min_by("doc", F.xxhash64("node", "doc.id")).alias("one"))
-        met = stored(rows.join(nodes.filter("size > 1"), "node"), "meetings")
+        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min_by("id", F.xxhash64("node", "id")).alias("one_id"))
+        met = rows.join(nodes.filter("size > 1"), "node").join(sketches, "id")
+        met = stored(met.join(sketches.toDF("one_id", "one"), "one_id").drop("id", "one_id"), "meetings")
         pairs = met.filter("doc.id != one.id").filter(may_link("doc", "one")).select(*pair("doc", "one")).distinct()
         pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
         compared = pairs if compared is None else compared.unionByName(pairs)
@@ -183,8 +189,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if many.isEmpty():
             break
         tokens = first.select(F.col("doc_id").alias("id"), "tokens")
-        rows = many.select("doc", "node", F.col("doc.id").alias("id")).join(tokens, "id").drop("id")
-        rows = stored(rows.mapInArrow(branch_on, many.select("doc", "node").schema), "branches")
+        rows = stored(many.select(F.col("doc.id").alias("id"), "node").join(tokens, "id").mapInArrow(branch_on, "id long, node long"), "branches")
     labels = labels if labels is not None else components(links)
     owner = first.select("same", F.col("doc_id").alias("vertex")).join(labels, "vertex", "left")
     owner = owner.select("same", F.coalesce("label", "vertex").alias("component_id"))
