@@ -7,8 +7,8 @@ branches, others part soon. Documents that meet in a node are compared on their
 full sets.
 
 Only components are wanted, so what is linked already needs no comparing. In
-each node all members are first compared with one of them, picked at random,
-which joins a crowd of copies with as many comparisons as it has members. What
+each node all members are first compared with a few, picked at random, which
+joins a crowd of copies with as many comparisons as it has members. What
 remains apart in a node is compared with everything outside its own component
 if that is little, and branches on if not.
 """
@@ -32,6 +32,7 @@ PERCENT = 75  # least similarity
 COORDINATES = 64  # minwise tokens that nodes branch on
 COMPARED = 256  # minwise tokens of which two bits are compared
 TREES = 12  # leaves one link at the least similarity in a million unmet
+PICKS = 4  # members of a node that all others are first compared with
 LEVELS = 2  # branchings before documents are first compared
 SMALL = 2000  # members apart from a node's main component that are compared with all
 #: Of 256 tokens known by 2 bits, a pair at the least similarity differs in 48 on average, in over 71 once in ten thousand.
@@ -161,11 +162,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = first.select(F.col("doc_id").alias("id"), F.explode("nodes").alias("node"))
     links = compared = None
     while True:
-        # One random member of each node against all others of it.
-        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min_by("id", F.xxhash64("node", "id")).alias("one_id"))
-        met = rows.join(nodes.filter("size > 1"), "node").join(sketches, "id")
-        met = stored(met.join(sketches.toDF("one_id", "one"), "one_id").drop("id", "one_id"), "meetings")
-        pairs = met.filter("doc.id != one.id").filter(may_link("doc", "one")).select(*pair("doc", "one")).distinct()
+        # A few random members of each node against all others of it.
+        picks = F.array_distinct(F.array(*[F.min_by("id", F.xxhash64("node", "id", F.lit(i))) for i in range(PICKS)]))
+        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), picks.alias("picks"))
+        met = stored(rows.join(nodes.filter("size > 1"), "node").join(sketches, "id"), "meetings")
+        pairs = met.select("doc", F.explode("picks").alias("one_id")).filter("doc.id != one_id").join(sketches.toDF("one_id", "one"), "one_id")
+        pairs = pairs.filter(may_link("doc", "one")).select(*pair("doc", "one")).distinct()
         pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
         compared = pairs if compared is None else compared.unionByName(pairs)
         found = confirmed(pairs, docs)
