@@ -5,14 +5,12 @@ smallest hash among neighbouring phrases, have their windows of 50 words
 counted. Each recurring window belongs to the first document that has it, and
 neighbouring ones form a passage. The passages are then dealt into shards; each
 shard compiles an Aho-Corasick automaton of phrases from its passages and
-streams the documents that can hold one, so that every occurrence is located
-and compared word by word.
+streams the documents that can hold one, so that every occurrence is located.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
@@ -108,43 +106,43 @@ RUNS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 
 def locate(passages: pa.Table, docs: pa.Table) -> pa.Table:
     """Words of each document that lie in a window of a passage whose owner has
-    a smaller doc_id."""
+    a smaller doc_id.
+
+    The automaton finds the phrases of the passages in one pass over a text;
+    windows around a phrase are then looked up among those of the passages."""
     known = WordHashes()
     automaton = ahocorasick.Automaton()
-    owners, bodies, places = passages["owner"].to_pylist(), [], defaultdict(list)
-    for number, text in enumerate(passages["words"].to_pylist()):
+    bodies = []
+    for text in passages["words"].to_pylist():
         words = text.split(" ")
-        bodies.append(known.of([w.encode() for w in words]))
+        bodies.append(run_hashes(known.of([w.encode() for w in words]), WINDOW))
         for at in range(0, len(words) - PHRASE + 1, APART):
-            places[f" {' '.join(words[at : at + PHRASE])} "].append((number, at))
-    for phrase, found in places.items():
-        automaton.add_word(phrase, found)
+            automaton.add_word(f" {' '.join(words[at : at + PHRASE])} ", True)
     automaton.make_automaton()
+    windows, owners = np.concatenate(bodies), np.repeat(passages["owner"].to_numpy(), [len(b) for b in bodies])
+    order = np.argsort(windows)
+    windows, owners = windows[order], owners[order]
     ids, runs = [], []
     for doc_id, text in zip(docs["doc_id"].to_pylist(), docs["text"].cast(pa.binary()).to_pylist(), strict=True):
-        words = words_of(text)
-        hashes = known.of(words)
-        line = " ".join(["", *(w.decode() for w in words), ""])
-        stops = np.cumsum(np.array([len(w.decode()) + 1 for w in words])) if words else np.zeros(0, int)
-        aligned, covered = set(), np.zeros(len(words) + 1, np.int64)
-        for end, found in automaton.iter(line):
-            last = int(np.searchsorted(stops, end))
-            for number, at in found:
-                shift = last - PHRASE + 1 - at
-                if owners[number] >= doc_id or (number, shift) in aligned:
-                    continue
-                aligned.add((number, shift))
-                body = bodies[number]
-                first, stop = max(0, shift), min(len(words), shift + len(body))
-                for a, b in runs_of(hashes[first:stop] == body[first - shift : stop - shift]):
-                    if b - a >= WINDOW:
-                        covered[first + a] += 1
-                        covered[first + b] -= 1
+        words = [w.decode() for w in words_of(text)]
+        own = run_hashes(known.of([w.encode() for w in words]), WINDOW)
+        stops = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        ends = np.fromiter((end for end, _ in automaton.iter(" ".join(["", *words, ""]))), np.int64)
+        phrases = np.searchsorted(stops, ends) - PHRASE + 1
+        starts = np.flatnonzero(spread(phrases - APART + 1, APART, len(own)))
+        place = np.minimum(np.searchsorted(windows, own[starts]), len(windows) - 1)
+        starts = starts[(windows[place] == own[starts]) & (owners[place] < doc_id)]
         ids.append(doc_id)
-        runs.append([{"first": a, "last": b - 1} for a, b in runs_of(np.cumsum(covered)[:-1] > 0)])
+        runs.append([{"first": a, "last": b - 1} for a, b in runs_of(spread(starts, WINDOW, len(words)))])
     return pa.table({"doc_id": pa.array(ids, pa.int64()), "runs": pa.array(runs, RUNS)})
 
 
+def spread(starts: np.ndarray, length: int, size: int) -> np.ndarray:
+    """Which of `size` positions lie in a run of `length` from one of `starts`."""
+    change = np.bincount(np.clip(starts, 0, size), minlength=size + 1) - np.bincount(np.clip(starts + length, 0, size), minlength=size + 1)
+    return np.cumsum(change)[:size] > 0
+
+
 def kept_words(words: list[bytes], runs: list[dict]) -> list[bytes]:
     keep = np.ones(len(words), bool)
     for run in runs:
