@@ -91,6 +91,8 @@ def campaign_components(groups: DataFrame, members: DataFrame, max_rounds: int =
         labels = nxt.select("g", "label")
         if changed == 0:
             break
+    else:
+        raise ArithmeticError(f"campaign labels still change after {max_rounds} rounds")
     comp_groups = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_groups"))
     comp_members = edges.join(labels, "g").groupBy("label").agg(F.count_distinct("uid").alias("n_members"))
     out = labels.join(comp_groups, "label").join(comp_members, "label", "left")

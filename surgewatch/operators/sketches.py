@@ -2,82 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce exact counts to at most k counters, each under-counting by at
-    most total / (k + 1) (the Misra-Gries guarantee)."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def heavy_hitters(df: DataFrame, col: str, min_share: float, counters: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, min_share: float, tracked: int = 10_000) -> DataFrame:
     """Values of `col` holding at least `min_share` of the non-null rows, in
     one pass over the data.
 
-    Every partition keeps a Misra-Gries summary of at most `counters` values
-    (built in pandas from value counts of its Arrow batches); summaries are
-    added up with a partial aggregation, which keeps the per-value error at
-    most n / (counters + 1). Estimates are the summed counters plus half that
-    bound, so each is within n / (2 (counters + 1)) of the truth, and values
-    are kept when the estimate reaches min_share minus that half bound. With
-    2000 counters the bound is 0.00025 of all rows, and the summaries a
-    partition contributes stay at most 2000 rows whatever its size.
+    `tracked` values are counted in a frequent-items sketch, whose error stays
+    within a few rows in `tracked`.
     Output: `col`, share_est.
     """
-    key = "_v"
-    src = df.select(F.col(col).alias(key)).filter(F.col(key).isNotNull())
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        total = 0
-        for b in batches:
-            total += len(b)
-            acc = acc.add(b[key].value_counts(), fill_value=0).astype("int64")
-            if len(acc) > 4 * counters:
-                acc = _misra_gries(acc, counters)
-        acc = _misra_gries(acc, counters)
-        yield pd.DataFrame({key: acc.index.astype(object), "n": acc.values.astype("int64"), "is_total": False})
-        yield pd.DataFrame({key: [None], "n": [total], "is_total": [True]})
-
-    schema = f"{key} string, n long, is_total boolean"
-    parts = src.mapInPandas(summarise, schema)
-    summed = parts.groupBy("is_total", key).agg(F.sum("n").alias("n")).persist()
-    total = summed.filter(F.col("is_total")).first()
-    n_rows = int(total["n"]) if total is not None and total["n"] is not None else 0
-    half = 0.5 / (counters + 1)
-    est = summed.filter(~F.col("is_total")).select(
-        F.col(key).alias(col), (F.col("n") / F.lit(max(n_rows, 1)) + F.lit(half)).alias("share_est")
+    most = min(tracked, int(2 / min_share) + 1)
+    top = df.filter(F.col(col).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
     )
-    return est.filter(F.col("share_est") >= F.lit(min_share - half))
+    found = top.select("n", F.inline("top")).select(F.col("item").alias(col), (F.col("count") / F.col("n")).alias("share_est"))
+    return found.filter(F.col("share_est") >= min_share)
 
 
-def approx_distinct_screen(
-    df: DataFrame, keys: Sequence[str], value: str, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
-    """Distinct `value` per key: HyperLogLog++ estimates, replaced by exact
-    counts for keys whose estimate is below `exact_below` (cheap: those keys
-    have few values by construction). Output: *keys, n_est."""
-    keys = list(keys)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("n_est"))
-    small = est.filter(F.col("n_est") < exact_below).select(*keys)
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(small[k])
-        cond = c if cond is None else cond & c
-    exact = df.join(small, cond, "left_semi").groupBy(*keys).agg(F.count_distinct(value).alias("n_exact"))
-    out = est.alias("e").join(
-        exact.alias("x"), [F.col(f"e.{k}").eqNullSafe(F.col(f"x.{k}")) for k in keys], "left"
-    )
-    return out.select(*[F.col(f"e.{k}").alias(k) for k in keys], F.coalesce("x.n_exact", "e.n_est").cast("long").alias("n_est"))
+def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, precision: int = 14) -> DataFrame:
+    """Distinct `value` per key from one HyperLogLog sketch each, in one pass;
+    keys with few values are exact. Output: *keys, n_est."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(value, precision))
+    return df.groupBy(*keys).agg(F.coalesce(sketch, F.lit(0)).cast("long").alias("n_est"))
 
 
 def approx_quantiles(df: DataFrame, col: str, probabilities: Sequence[float], accuracy: int = 10_000) -> DataFrame:

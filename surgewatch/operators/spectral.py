@@ -118,6 +118,8 @@ def _lanczos(q_idx, u_idx, nq, nu, steps: int = 48, tol: float = 1e-13, restarts
         resid = np.linalg.norm(gram(x) - theta * x)
         if resid <= tol * max(theta, 1.0):
             break
+    else:
+        raise ArithmeticError(f"leading vector of a {nq} x {nu} matrix not found in {restarts} restarts")
     x[np.abs(x) < 1e-15] = 0.0
     return float(np.sqrt(max(theta, 0.0))), np.abs(x)
 
@@ -155,14 +157,16 @@ def _local_components(cells: DataFrame, dense_entries: int) -> DataFrame:
     return cells.select(*GROUP, "uid", "row_query").groupBy(*GROUP).applyInPandas(decompose, schema)
 
 
-def _distributed_components(cells: DataFrame, tol: float = 1e-12, max_rounds: int = 2000, every: int = 5) -> DataFrame:
+def _distributed_components(cells: DataFrame, tol: float = 1e-12, max_rounds: int = 20_000, every: int = 5) -> DataFrame:
     """Power iteration u <- B B^T u / |B B^T u| as joins and sums over all
-    given groups at once. Each round is persisted; every few rounds the
-    iterate is checkpointed so recovery never replays the whole loop."""
+    given groups at once. Every few rounds the iterate is checkpointed, so that
+    recovery never replays the whole loop, and groups whose vector no longer
+    moves leave it. Raises if a group doesn't converge."""
     b = cut_lineage(cells.select(*GROUP, "uid", "row_query"))
     u = cut_lineage(
         b.select(*GROUP, "row_query").distinct().withColumn("u", F.lit(1.0)).withColumn("lam", F.lit(0.0))
     )
+    found = u.limit(0)
     for rnd in range(1, max_rounds + 1):
         v = (
             join_on(b, u.select(*GROUP, "row_query", "u"), GROUP + ["row_query"])
@@ -171,21 +175,18 @@ def _distributed_components(cells: DataFrame, tol: float = 1e-12, max_rounds: in
         )
         w = join_on(b, v, GROUP + ["uid"]).groupBy(*GROUP, "row_query").agg(F.sum("v").alias("w"))
         norms = w.groupBy(*GROUP).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("lam"))
-        nxt = join_on(w, norms, GROUP).select(
-            *GROUP, "row_query", (F.col("w") / F.col("lam")).alias("u"), "lam"
-        )
-        nxt = cut_lineage(nxt) if rnd % every == 0 else nxt.persist()
-        prev = u.select(*GROUP, "row_query", F.col("u").alias("u_prev"))
-        delta = (
-            join_on(nxt, prev, GROUP + ["row_query"])
-            .agg(F.max(F.abs(F.col("u") - F.col("u_prev"))).alias("d"))
-            .first()["d"]
-        )
-        u.unpersist()
-        u = nxt
-        if delta is not None and delta < tol:
-            break
-    return u.select(*GROUP, "row_query", "u", F.sqrt("lam").alias("sigma"))
+        prev, u = u, join_on(w, norms, GROUP).select(*GROUP, "row_query", (F.col("w") / F.col("lam")).alias("u"), "lam")
+        if rnd % every:
+            continue
+        u = cut_lineage(u)
+        moved = join_on(u, prev.select(*GROUP, "row_query", F.col("u").alias("u_prev")), GROUP + ["row_query"])
+        moved = moved.groupBy(*GROUP).agg(F.max(F.abs(F.col("u") - F.col("u_prev"))).alias("d"))
+        still = cut_lineage(moved.filter(~(F.col("d") < tol)).select(*GROUP))
+        found = found.unionByName(join_on(u, still, GROUP, "left_anti"))
+        if still.isEmpty():
+            return found.select(*GROUP, "row_query", "u", F.sqrt("lam").alias("sigma"))
+        u, b = join_on(u, still, GROUP, "left_semi"), join_on(b, still, GROUP, "left_semi")
+    raise ArithmeticError(f"leading vectors of {still.count()} groups not found in {max_rounds} rounds")
 
 
 def group_shapes(cells: DataFrame) -> DataFrame:

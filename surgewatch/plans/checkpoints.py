@@ -3,7 +3,8 @@
 Iterative jobs cut their lineage with `DataFrame.checkpoint()`, which writes to
 the folder the cluster names in `spark.checkpoint.dir`, so a lost executor
 never forces a replay of all earlier rounds. A session without that setting
-(a local test run) gets a fresh folder of its own.
+gets a fresh folder of its own on a local master; on a cluster, where executors
+would not see it, that is an error.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="surgewatch-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -18,6 +18,9 @@ stage raises, which stops the run.
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,7 +139,8 @@ def run_detection(
     """Run (or resume) detection over `log` and return every stage output.
 
     log        structured search log (see sources.search_log)
-    out_dir    run folder; finished stages found there are read back
+    out_dir    run folder; finished stages of the same parameters and input
+               files are read back, those of any other run are moved aside
     resume     False moves an existing run folder aside and starts afresh
     until      compute stages up to and including this one only
     stop_after raise StopRequested after this stage was written (tests a
@@ -145,6 +149,8 @@ def run_detection(
     store = StageStore(spark, out_dir)
     if not resume:
         store.back_up()
+    files = hashlib.sha256("\n".join(sorted(log.inputFiles())).encode()).hexdigest()
+    store.start_run({"params": asdict(params), "files": files, "max_task_cells": max_task_cells})
     out: dict[str, DataFrame] = {}
 
     def stage(name, compute, partition_by=None):

@@ -359,38 +359,17 @@ def focused_group_report(spark: SparkSession, tables_dir: str, params: Detection
     )
     members = join_on(group_members(valid), groups.select(*GROUP), GROUP, "left_semi")
     stats = read_table(spark, tables_dir, "user_summaries")
-    return _describe(spark, tables_dir, groups, members, stats, "n_users").select(
+    return _describe(spark, tables_dir, groups, members, stats).select(
         *GROUP, "query_text", "n_users", "n_queries", "focusness", "top_ip_pct", "top_ua_pct",
         "js_avg", "rss_avg", "limit_avg",
     )
 
 
-def _describe(spark, tables_dir, groups, members, stats, size_col) -> DataFrame:
-    counts = _top_counts(members, stats)
-    avgs = report.feature_averages(members, stats, ("js", "rss", "limit"))
-    out = join_on(join_on(groups, counts, GROUP, "left"), avgs.select(*GROUP, "js_avg", "rss_avg", "limit_avg"), GROUP, "left")
-    out = report.decode_keys(out, read_table(spark, tables_dir, "query_dictionary"), "query", "query_text")
-    return out.select(
-        "*",
-        (F.lit(100.0) * F.coalesce("_ip", F.lit(0)) / F.col(size_col)).alias("top_ip_pct"),
-        (F.lit(100.0) * F.coalesce("_ua", F.lit(0)) / F.col(size_col)).alias("top_ua_pct"),
-    )
-
-
-def _top_counts(members: DataFrame, stats: DataFrame) -> DataFrame:
-    """Largest number of members sharing one IP key (_ip) and one agent key (_ua)."""
-    with_stats = members.select(*GROUP, "uid").distinct().join(stats.select("uid", "ip", "ua"), "uid", "inner")
-    out = None
-    for a in ("ip", "ua"):
-        c = (
-            with_stats.select(*GROUP, F.explode(F.array_distinct(a)).alias("_v"))
-            .groupBy(*GROUP, "_v")
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .groupBy(*GROUP)
-            .agg(F.max("_n").alias(f"_{a}"))
-        )
-        out = c if out is None else join_on(out, c, GROUP, "left")
-    return out
+def _describe(spark, tables_dir, groups, members, stats) -> DataFrame:
+    shared = report.top_shared(members, stats).select(*GROUP, "top_ip_pct", "top_ua_pct")
+    avgs = report.feature_averages(members, stats, ("js", "rss", "limit")).select(*GROUP, "js_avg", "rss_avg", "limit_avg")
+    out = join_on(join_on(groups, shared, GROUP, "left"), avgs, GROUP, "left")
+    return report.decode_keys(out, read_table(spark, tables_dir, "query_dictionary"), "query", "query_text")
 
 
 def focused_group_report_sql(p: DetectionParams = DEFAULTS) -> str:
@@ -416,7 +395,7 @@ def correlated_group_report(spark: SparkSession, tables_dir: str, params: Detect
     groups = records.select(*GROUP, "focusness", "variance", "top_queries", F.size("bot_uids").cast("long").alias("n_bots"))
     members = s["bots"].select(*GROUP, "uid")
     stats = read_table(spark, tables_dir, "user_summaries")
-    out = cut_lineage(_describe(spark, tables_dir, groups, members, stats, "n_bots"))
+    out = cut_lineage(_describe(spark, tables_dir, groups, members, stats))
     out = report.decode_key_lists(out, read_table(spark, tables_dir, "query_dictionary"), "top_queries", "top_query_texts")
     return out.select(
         *GROUP, "query_text", "n_bots", "focusness", "variance", "top_query_texts", "top_ip_pct", "top_ua_pct",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from surgewatch.operators.clicks import click_events
 from surgewatch.operators.keys import apply_keys, assign_keys, log_texts
-from surgewatch.operators.sketches import approx_distinct_screen, approx_quantiles, heavy_hitters
+from surgewatch.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from surgewatch.params import DetectionParams
 from surgewatch.plans.checkpoints import work_dir
 from surgewatch.sources.search_log import valid_requests
@@ -59,7 +59,7 @@ def approx_pair_users(spark: SparkSession, tables_dir: str, params: DetectionPar
     before exact counting; small counts are exact."""
     events = click_events(valid_requests(read_table(spark, tables_dir, "search_log")))
     cur = events.filter(F.col("time") >= F.lit(params.cutoff))
-    return approx_distinct_screen(cur, ["query", "url"], "uid").select(
+    return approx_distinct(cur, ["query", "url"], "uid").select(
         "query", "url", F.col("n_est").alias("n_users_est")
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 SCHEMA_FILE = "_schema.json"
+RUN_FILE = "_run.json"
 
 
 class StageStore:
@@ -46,8 +47,12 @@ class StageStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(tmp)
-        self._write_text(f"{tmp}/{SCHEMA_FILE}", df.schema.json())
+        try:
+            writer.parquet(tmp)
+            self._write_text(f"{tmp}/{SCHEMA_FILE}", df.schema.json())
+        except BaseException:
+            self._fs.delete(self._Path(tmp), True)  # made by this very call
+            raise
         self._fs.mkdirs(self._Path(self.root))
         if not self._fs.rename(self._Path(tmp), self._Path(self.path(name))):
             raise OSError(f"could not move stage {name} into place")
@@ -91,6 +96,18 @@ class StageStore:
             return self.read(name)
         return self.write(name, compute(), partition_by)
 
+    def start_run(self, inputs: dict) -> None:
+        """Begin or resume the run that `inputs` describe. A folder that holds
+        stages of any other run is moved aside first."""
+        described = json.dumps(inputs, sort_keys=True, default=str)
+        manifest = f"{self.root}/{RUN_FILE}"
+        if self.exists(self.root):
+            if self.exists(manifest) and self._read_text(manifest) == described:
+                return
+            self.back_up()
+        self._fs.mkdirs(self._Path(self.root))
+        self._write_text(manifest, described)
+
     def back_up(self) -> str | None:
         """Move a previous run's folder aside (kept, never deleted)."""
         if not self.exists(self.root):

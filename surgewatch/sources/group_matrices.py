@@ -28,7 +28,10 @@ def matrix_reject_reason() -> Column:
     bad_len = (n != F.size("cols")) | (n != F.size("data"))
     bad_row = F.exists("rows", lambda r: (r < 0) | (r >= F.size("qhashes")))
     bad_col = F.exists("cols", lambda c: (c < 0) | (c >= F.size("uids")))
-    dup_cell = F.size(F.array_distinct(F.arrays_zip("rows", "cols"))) != n
+    # One number a cell: distinct numbers are found by hashing, distinct structs
+    # only by comparing every pair.
+    cell = F.zip_with("rows", "cols", lambda r, c: r.cast("long") * F.size("uids") + c)
+    dup_cell = F.size(F.array_distinct(cell)) != n
     bad_value = F.exists("data", lambda d: d < 1)
     return (
         F.when(bad_len, F.lit("length"))

@@ -110,7 +110,7 @@ def start_click_histogram(
         if alerts:
             found = surge_alerts_for(spark, state_dir, batch, params)
             if alert_table.exists():
-                found = join_on(found, alert_table.current().select(*GROUP), GROUP, "left_anti")
+                found = join_on(found, alert_table.current(before=batch_id).select(*GROUP), GROUP, "left_anti")
             found = found.withColumn("raised_at", F.current_timestamp())
             alert_table.upsert(found, batch_id)
         batch.unpersist()
