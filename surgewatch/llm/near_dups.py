@@ -8,14 +8,18 @@ full sets.
 
 Only components are wanted, so what is linked already needs no comparing. In
 each node all members are first compared with a few, picked at random, which
-joins a crowd of copies with as many comparisons as it has members. What
-remains apart in a node is compared with everything outside its own component
-if that is little, and branches on if not.
+joins a crowd of copies with as many comparisons as it has members. If few
+members remain apart in a node, one task per block of the node compares them
+with everything outside their own component and returns only what is alike, so
+a crowd of texts just below the least similarity makes no table of pairs. If
+many remain apart, they branch on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,10 @@ TREES = 12  # leaves one link at the least similarity in a million unmet
 PICKS = 4  # members of a node that all others are first compared with
 LEVELS = 2  # branchings before documents are first compared
 SMALL = 2000  # members apart from a node's main component that are compared with all
+BLOCK = 500  # members of a node that a task compares with those apart
+SAMPLE = 1024  # smallest shingle hashes by which a task compares; most texts have fewer
+#: Least estimate from such a sample: a pair at the least similarity falls below it three times in 100,000.
+LEAST_SAMPLED = PERCENT / 100 - 4 * (PERCENT * (100 - PERCENT) / 1e4 / SAMPLE) ** 0.5
 #: Of 256 tokens known by 2 bits, a pair at the least similarity differs in 48 on average, in over 71 once in ten thousand.
 MAX_DIFFERENT = 71
 SKETCH = [f"bits{i}" for i in range(2 * COMPARED // 64)]
@@ -129,6 +137,14 @@ def pair(a: str, b: str) -> list[Column]:
     return [F.least(f"{a}.id", f"{b}.id").alias("a"), F.greatest(f"{a}.id", f"{b}.id").alias("b")]
 
 
+def texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents with the given, different ids (doc_id)."""
+    ids = stored(ids, "compared-ids")
+    if ids.count() <= MAX_BROADCAST:  # else both sides are shuffled
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_semi")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
@@ -137,16 +153,75 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         for texts in batches:
             yield pa.array([shingle_set(t.as_py(), known).view(np.int64) for t in texts.cast(pa.binary())], pa.list_(pa.int64()))
 
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
-    if ids.count() <= MAX_BROADCAST:  # else both sides are shuffled
-        ids = F.broadcast(ids)
-    full = docs.join(ids, "doc_id", "left_semi").select("doc_id", F.arrow_udf(sets, "array<bigint>")("text").alias("own"))
-    full = stored(full, "shingle-sets")
+    full = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
+    full = stored(full.select("doc_id", F.arrow_udf(sets, "array<bigint>")("text").alias("own")), "shingle-sets")
     both = pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return stored(both.filter(common * 100 >= (F.size("set_a") + F.size("set_b") - common) * PERCENT).select("a", "b"), "confirmed")
 
 
+def samples(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The smallest shingle hashes of each text, 32 bits of each, ascending."""
+    known = WordHashes()
+    for texts in batches:
+        sets = (shingle_set(t.as_py(), known) for t in texts.cast(pa.binary()))
+        yield pa.array([(s[: SAMPLE + 1] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary())
+
+
+def alike(queries: list[np.ndarray], sets: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each sample of `queries`, which ones of `sets` are similar enough.
+
+    Sets are compared whole, or up to the last hash that both samples reach."""
+    whole = ~np.uint32(0)
+    tops = np.array([s[SAMPLE - 1] if len(s) > SAMPLE else whole for s in sets])
+    sets = [s[:SAMPLE] for s in sets]
+    sizes = np.array([len(s) for s in sets])
+    starts, every = np.cumsum(sizes) - sizes, np.concatenate(sets)
+    order = np.argsort(every, kind="stable")
+    ranked, owners = every[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    for query in queries:
+        top, query = query[SAMPLE - 1] if len(query) > SAMPLE else whole, query[:SAMPLE]
+        low = np.searchsorted(ranked, query)
+        n = np.searchsorted(ranked, query, "right") - low
+        common = np.bincount(owners[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sets))
+        reached = np.minimum(tops, top)
+        theirs = sizes if top == whole else np.add.reduceat(every <= top, starts, dtype=np.int64)
+        union = np.searchsorted(query, reached, "right") + theirs - common
+        yield np.where(reached == whole, common * 100 >= union * PERCENT, common >= union * LEAST_SAMPLED)
+
+
+def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that are alike, from rows sorted by node and block."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for _, block in groupby(rows, itemgetter(0, 1)):
+        block = [(i, label, apart, home, np.frombuffer(sample, np.uint32)) for _, _, i, label, apart, home, sample in block]
+        asking, held = [r for r in block if r[2]], [r for r in block if r[3]]
+        if not asking or not held:
+            continue
+        ids, labels = np.array([r[0] for r in held]), np.array([r[1] for r in held])
+        for (i, label, *_), found in zip(asking, alike([r[4] for r in asking], [r[4] for r in held]), strict=True):
+            others = ids[found & (labels != label)]
+            if len(others):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(others, i)), pa.array(np.maximum(others, i))], ["a", "b"])
+
+
+def alike_in_nodes(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) that are alike but in different components, of members
+    (node, id, label, main, size) of nodes with few rows apart from the main one.
+
+    The members of a node are dealt into blocks. Those apart also go to every
+    other block of it, so a task holds about BLOCK + SMALL samples at a time."""
+    texts = texts_of(members.select(F.col("id").alias("doc_id")).distinct(), docs)
+    sampled = texts.select(F.col("doc_id").alias("id"), F.arrow_udf(samples, "binary")("text").alias("sample")).distinct()
+    blocks = F.ceil(F.col("size") / BLOCK)
+    members = members.select("*", (F.col("label") != F.col("main")).alias("apart"), F.pmod(F.xxhash64("id"), blocks).alias("own"))
+    places = F.when(F.col("apart"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array("own"))
+    placed = members.withColumn("block", F.explode(places)).withColumn("home", F.col("block") == F.col("own"))
+    rows = placed.join(stored(sampled, "samples"), "id").select("node", "block", "id", "label", "apart", "home", "sample")
+    rows = rows.repartition("node", "block").sortWithinPartitions("node", "block")
+    return rows.mapInArrow(compare_blocks, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest doc_id reachable over
     links) and kept (whether that is the document itself).
@@ -177,12 +252,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         labelled = met.filter("size > 2").select("node", "doc", F.col("doc.id").alias("vertex")).join(labels, "vertex", "left")
         labelled = labelled.select("node", "doc", F.coalesce("label", "vertex").alias("label"))
         parts = labelled.groupBy("node", "label").agg(F.count(F.lit(1)).alias("n"))
-        apart = parts.groupBy("node").agg(F.max_by("label", F.struct("n", "label")).alias("main"), (F.sum("n") - F.max("n")).alias("apart"))
+        apart = parts.groupBy("node").agg(F.max_by("label", F.struct("n", "label")).alias("main"), (F.sum("n") - F.max("n")).alias("apart"), F.sum("n").alias("size"))
         labelled = stored(labelled.join(apart.filter("apart > 0"), "node"), "apart")
-        few = labelled.filter(F.col("apart") <= SMALL)
-        other = few.select("node", F.col("doc").alias("other"), F.col("label").alias("other_label"))
-        pairs = few.filter("label != main").join(other, "node").filter("label != other_label").filter(may_link("doc", "other"))
-        pairs = stored(pairs.select(*pair("doc", "other")).distinct().join(compared, ["a", "b"], "left_anti"), "pairs")
+        few = labelled.filter(F.col("apart") <= SMALL).select("node", F.col("doc.id").alias("id"), "label", "main", "size")
+        pairs = stored(alike_in_nodes(few, docs).join(compared, ["a", "b"], "left_anti"), "pairs")
         if not pairs.isEmpty():
             compared = compared.unionByName(pairs)
             links = links.unionByName(confirmed(pairs, docs))
