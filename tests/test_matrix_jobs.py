@@ -1,11 +1,13 @@
 """Packed-matrix jobs against SQL, dense SVD, union-find and exact overlap."""
 
 import os
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from surgewatch.operators.report import report_blocks, top_shared
 from surgewatch.operators.spectral import leading_loadings
 from surgewatch.functions.columns import join_on
 from surgewatch.plans import matrix_jobs as M
@@ -92,13 +94,26 @@ def test_distributed_path_agrees(spark, stage):
         assert u == pytest.approx(local[k][0], abs=1e-9) and sig == pytest.approx(local[k][1], abs=1e-9)
 
 
+def _bots(s):
+    found = defaultdict(set)
+    for r in s["bots"].collect():
+        found[r.query, r.url].add(r.uid)
+    return found
+
+
 def test_spectral_scan_records(spark, sf001, stage):
     cells, s = stage
+    bots, by_bots, by_all = _bots(s), defaultdict(Counter), defaultdict(Counter)
+    for c in cells.collect():
+        by_bots[c.query, c.url][c.row_query] += c.submits * (c.uid in bots[c.query, c.url])
+        by_all[c.query, c.url][c.row_query] += c.submits
     scan = {(r.query, r.url): r for r in M.spectral_group_scan(spark, sf001).collect()}
     assert len(scan) == s["correlated"].count() > 0
-    for r in scan.values():
-        assert len(r.bot_uids) == r.k and r.bot_uids == sorted(r.bot_uids)
-        assert len(r.top_queries) == len(r.group_submits) <= 100
+    for group, r in scan.items():
+        assert r.bot_uids == sorted(bots[group]) and len(r.bot_uids) == r.k
+        top = sorted(by_bots[group], key=lambda q: (-by_bots[group][q], q))[:100]
+        assert r.top_queries == top
+        assert r.group_submits == [by_all[group][q] for q in top]
         assert r.focusness <= 0.9 and r.variance > 0.6
 
 
@@ -109,12 +124,42 @@ def test_export_vectors_are_unit(spark, sf001):
 
 
 def test_correlated_report(spark, sf001, stage):
-    cells, s = stage
+    _, s = stage
+    bots = _bots(s)
+    stats = {r["uid"]: r for r in duck(sf001, "SELECT * FROM user_summaries")}
     rep = M.correlated_group_report(spark, sf001).collect()
     assert len(rep) == s["correlated"].count()
     for r in rep:
-        assert 0 < r.top_ip_pct <= 100 or r.top_ip_pct == 0
-        assert len(r.top_query_texts) >= 1
+        members = bots[r.query, r.url]
+        known = [stats[u] for u in members if u in stats]
+        assert r.n_bots == len(members) and len(r.top_query_texts) >= 1
+        for attr, pct in (("ip", r.top_ip_pct), ("ua", r.top_ua_pct)):
+            holders = Counter(v for k in known for v in set(k[attr] or []))
+            assert pct == pytest.approx(100 * max(holders.values(), default=0) / len(members))
+        for trait, average in (("js", r.js_avg), ("rss", r.rss_avg), ("limit", r.limit_avg)):
+            values = [k[trait] for k in known if k[trait] is not None]
+            assert average == (pytest.approx(100 * sum(values) / len(values)) if values else None)
+
+
+def test_agent_share_counts_without_any_ip(spark):
+    # Made-up members: none holds an IP, two of three share an agent.
+    members = spark.createDataFrame([(1, 2, u) for u in (10, 11, 12)], "query long, url long, uid long")
+    stats = spark.createDataFrame([(10, [], [7]), (11, None, [7, 7]), (12, [], [8])], "uid long, ip array<long>, ua array<long>")
+    row = top_shared(members, stats).first()
+    assert (row.n_members, row.top_ip_pct) == (3, 0.0)
+    assert row.top_ua_pct == pytest.approx(200 / 3)
+
+
+def test_missing_values_print_as_not_available(spark):
+    # A made-up group whose members have no statistics.
+    columns = "query long, url long, query_text string, n_users long, n_queries long, focusness double, top_ip_pct double, top_ua_pct double, js_avg double, rss_avg double, limit_avg double"
+    row = (1, 2, None, 3, 4, 0.95, 0.0, 50.0, None, 12.34, None)
+    block = report_blocks(spark.createDataFrame([row], columns), "focused").first().block
+    assert block.split("\n") == [
+        "kind focused", "query n/a", "query_key 1", "url_key 2", "users 3", "queries 4", "focusness 0.950",
+        "most_shared_ip_pct 0.0", "most_shared_agent_pct 50.0", "no_script_avg_pct n/a", "feed_avg_pct 12.3",
+        "odd_page_size_avg_pct n/a", "-" * 40,
+    ]
 
 
 def _members(spark, tables):
