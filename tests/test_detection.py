@@ -1,12 +1,15 @@
 """The detection run at a lowered user threshold, so the sample tables yield
 pairs, groups and flagged users."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 
 from surgewatch.params import DetectionParams
 from surgewatch.plans import detection_jobs as D
 from surgewatch.plans.detection import STAGES, StopRequested, run_detection
+from surgewatch.plans.shift_jobs import CLICK_FACTS_SQL
 from surgewatch.plans.store import StageStore
 from surgewatch.sources.tables import read_table
 from tests.sql_check import assert_same, duck, spark_rows
@@ -128,18 +131,32 @@ def test_stage_round_trip_keeps_rows(spark, sf001, run_dir):
 
 
 def test_bot_traffic_share(spark, sf001, run_dir):
+    flagged = {r.uid for r in StageStore(spark, run_dir).read("flagged").collect()}
+    clicks, by_flagged = Counter(), Counter()
+    for r in duck(sf001, CLICK_FACTS_SQL):
+        if r["is_current"]:
+            clicks[r["query"], r["url"]] += r["weight"]
+            by_flagged[r["query"], r["url"]] += r["weight"] * (r["uid"] in flagged)
     share = D.bot_traffic_share(spark, sf001, P, out_dir=run_dir).collect()
-    pairs = D.extract_suspicious_pairs(spark, sf001, P, out_dir=run_dir).count()
-    assert len(share) == pairs
-    assert all(0 <= r.flagged_clicks <= r.cur_clicks and r.share == pytest.approx(r.flagged_clicks / r.cur_clicks) for r in share)
-
-
-def test_review_agreement_covers_reviewed_accounts(spark, sf001, run_dir):
+    assert len(share) == D.extract_suspicious_pairs(spark, sf001, P, out_dir=run_dir).count()
+    assert any(r.flagged_clicks for r in share)
+    for r in share:
+        pair = r.query, r.url
+        assert (r.cur_clicks, r.flagged_clicks) == (clicks[pair], by_flagged[pair])
+        assert r.share == pytest.approx(by_flagged[pair] / clicks[pair])
+
+
+def test_review_agreement_counts_latest_verdicts(spark, sf001, run_dir):
+    kinds, latest = defaultdict(set), {}
+    for r in StageStore(spark, run_dir).read("flagged").collect():
+        kinds[r.uid].add(r.kind)
+    for r in sorted(duck(sf001, "SELECT * FROM user_reviews"), key=lambda r: (r["reviewed_at"], r["review_id"])):
+        latest[r["user_id"]] = r["verdict"]
+    name = lambda found: "both" if len(found) == 2 else next(iter(found), "none")
+    expected = Counter((name(kinds[user]), verdict) for user, verdict in latest.items())
     got = D.review_agreement(spark, sf001, P, out_dir=run_dir).collect()
-    reviewed = read_table(spark, sf001, "user_reviews").select("user_id").distinct().count()
-    assert sum(r.n_users for r in got) == reviewed
-    assert {r.flagged_kind for r in got} <= {"focused", "correlated", "both", "none"}
-    assert any(r.flagged_kind != "none" for r in got)
+    assert {(r.flagged_kind, r.verdict): r.n_users for r in got} == expected
+    assert any(kind != "none" for kind, _ in expected)
 
 
 def test_default_threshold_runs_whole_chain(spark, sf001):
