@@ -8,11 +8,12 @@ full sets.
 
 Only components are wanted, so what is linked already needs no comparing. In
 each node all members are first compared with a few, picked at random, which
-joins a crowd of copies with as many comparisons as it has members. If few
-members remain apart in a node, one task per block of the node compares them
-with everything outside their own component and returns only what is alike, so
-a crowd of texts just below the least similarity makes no table of pairs. If
-many remain apart, they branch on.
+joins a crowd of copies with as many comparisons as it has members. Those that
+remain apart in a node are compared with everything outside their own component,
+however large the node is: tasks take them part by part and the node block by
+block and return only what is alike, so a crowd of texts just below the least
+similarity makes no table of pairs. Branching on instead would lose links, as
+each further level parts some similar documents in every tree.
 """
 
 from __future__ import annotations
@@ -33,13 +34,12 @@ from surgewatch.llm.tables import read_columns, stored
 
 SHINGLE = 5
 PERCENT = 75  # least similarity
-COORDINATES = 64  # minwise tokens that nodes branch on
-COMPARED = 256  # minwise tokens of which two bits are compared
-TREES = 12  # leaves one link at the least similarity in a million unmet
+COMPARED = 256  # minwise tokens that nodes branch on and of which two bits are compared
+TREES = 13  # with two levels, leaves one link at the least similarity in a million unmet
 PICKS = 4  # members of a node that all others are first compared with
-LEVELS = 2  # branchings before documents are first compared
-SMALL = 2000  # members apart from a node's main component that are compared with all
-BLOCK = 500  # members of a node that a task compares with those apart
+LEVELS = 2  # branchings before documents are compared
+SMALL = 2000  # members apart from a node's main component that one task compares; more are cut into parts
+BLOCK = 500  # members of a node that a task compares with them; SMALL if those are cut into parts
 SAMPLE = 1024  # smallest shingle hashes by which a task compares; most texts have fewer
 #: Least estimate from such a sample: a pair at the least similarity falls below it three times in 100,000.
 LEAST_SAMPLED = PERCENT / 100 - 4 * (PERCENT * (100 - PERCENT) / 1e4 / SAMPLE) ** 0.5
@@ -83,18 +83,18 @@ def branch(nodes: np.ndarray, rows: np.ndarray, tokens: np.ndarray) -> tuple[np.
     for turn in range(2):
         pick = mixed(nodes + np.uint64(turn) + MIX)
         used = np.ones(len(nodes), bool) if turn == 0 else (pick >> np.uint64(20)) % np.uint64(PERCENT) < 100 - PERCENT
-        own = tokens[rows[used], (pick[used] % np.uint64(COORDINATES)).astype(np.int64)]
+        own = tokens[rows[used], (pick[used] % np.uint64(COMPARED)).astype(np.int64)]
         children.append(mixed(pick[used] * MIX + own))
         owners.append(rows[used])
     return np.concatenate(children), np.concatenate(owners)
 
 
-SUMMARY = f"struct<n_shingles: bigint, same: binary, tokens: binary, nodes: array<bigint>, {', '.join(f'{b}: bigint' for b in SKETCH)}>"
+SUMMARY = f"struct<n_shingles: bigint, same: binary, nodes: array<bigint>, {', '.join(f'{b}: bigint' for b in SKETCH)}>"
 
 
 def summaries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Of each text: the size of its set, a digest of the set, its minwise
-    tokens, two bits of each, and the nodes it first reaches in every tree."""
+    """Of each text: the size of its set, a digest of the set, two bits of each
+    minwise token, and the nodes it reaches in every tree."""
     known = WordHashes()
     for texts in batches:
         sizes, same, tokens = [], [], np.zeros((len(texts), COMPARED), np.uint32)
@@ -110,18 +110,10 @@ def summaries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bounds = np.searchsorted(rows[order], np.arange(len(texts) + 1)).astype(np.int32)
         bits = [np.packbits((tokens >> b & 1).astype(np.uint8), axis=1).view(np.int64) for b in range(2)]
         columns = [
-            pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array([t[:COORDINATES].tobytes() for t in tokens], pa.binary()),
+            pa.array(sizes, pa.int64()), pa.array(same, pa.binary()),
             pa.ListArray.from_arrays(bounds, nodes[order].view(np.int64)), *(pa.array(c) for b in bits for c in b.T),
         ]
-        yield pa.StructArray.from_arrays(columns, ["n_shingles", "same", "tokens", "nodes", *SKETCH])
-
-
-def branch_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, COORDINATES)
-        nodes = batch.column("node").to_numpy().view(np.uint64)
-        children, rows = branch(nodes, np.arange(len(nodes)), tokens)
-        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), pa.array(children.view(np.int64))], ["id", "node"])
+        yield pa.StructArray.from_arrays(columns, ["n_shingles", "same", "nodes", *SKETCH])
 
 
 def may_link(a: str, b: str) -> Column:
@@ -207,16 +199,22 @@ def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def alike_in_nodes(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs (a, b) that are alike but in different components, of members
-    (node, id, label, main, size) of nodes with few rows apart from the main one.
+    (node, id, label, main, size, apart) of nodes with `apart` rows outside the
+    main component.
 
-    The members of a node are dealt into blocks. Those apart also go to every
-    other block of it, so a task holds about BLOCK + SMALL samples at a time."""
+    The members of a node are dealt into blocks, those apart also into parts.
+    Every part meets every block in a cell of its own, so a task holds at most
+    about two parts of samples at a time."""
     texts = texts_of(members.select(F.col("id").alias("doc_id")).distinct(), docs)
     sampled = texts.select(F.col("doc_id").alias("id"), F.arrow_udf(samples, "binary")("text").alias("sample")).distinct()
-    blocks = F.ceil(F.col("size") / BLOCK)
-    members = members.select("*", (F.col("label") != F.col("main")).alias("apart"), F.pmod(F.xxhash64("id"), blocks).alias("own"))
-    places = F.when(F.col("apart"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array("own"))
-    placed = members.withColumn("block", F.explode(places)).withColumn("home", F.col("block") == F.col("own"))
+    parts = F.ceil(F.col("apart") / SMALL)
+    blocks = F.ceil(F.col("size") / F.when(F.col("apart") <= SMALL, BLOCK).otherwise(SMALL))
+    members = members.select("node", "id", "label", (F.col("label") != F.col("main")).alias("asks"), parts.alias("parts"), blocks.alias("blocks"))
+    members = members.withColumn("own", F.pmod(F.xxhash64("id"), "blocks")).withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), "parts"))
+    met = F.expr("transform(sequence(0L, parts - 1), p -> p * blocks + own)")
+    asking = F.expr("sequence(part * blocks, part * blocks + blocks - 1)")
+    placed = members.withColumn("block", F.explode(F.when(F.col("asks"), F.array_union(met, asking)).otherwise(met)))
+    placed = placed.withColumn("home", F.expr("block % blocks = own")).withColumn("apart", F.expr("asks and block div blocks = part"))
     rows = placed.join(stored(sampled, "samples"), "id").select("node", "block", "id", "label", "apart", "home", "sample")
     rows = rows.repartition("node", "block").sortWithinPartitions("node", "block")
     return rows.mapInArrow(compare_blocks, "a long, b long").distinct()
@@ -231,41 +229,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     known = stored(docs.select("doc_id", F.arrow_udf(summaries, SUMMARY)("text").alias("s")).select("doc_id", "s.*"), "summaries")
     first = known.filter("n_shingles > 0 and doc_id is not null").groupBy("same")
-    first = first.agg(F.min_by(F.struct("doc_id", F.col("n_shingles").alias("n"), "tokens", "nodes", *SKETCH), "doc_id").alias("d"))
+    first = first.agg(F.min_by(F.struct("doc_id", F.col("n_shingles").alias("n"), "nodes", *SKETCH), "doc_id").alias("d"))
     first = stored(first.select("same", "d.*"), "different-sets")
     sketches = first.select(F.col("doc_id").alias("id"), F.struct(F.col("doc_id").alias("id"), "n", *SKETCH).alias("doc"))
     rows = first.select(F.col("doc_id").alias("id"), F.explode("nodes").alias("node"))
-    links = compared = None
-    while True:
-        # A few random members of each node against all others of it.
-        picks = F.array_distinct(F.array(*[F.min_by("id", F.xxhash64("node", "id", F.lit(i))) for i in range(PICKS)]))
-        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), picks.alias("picks"))
-        met = stored(rows.join(nodes.filter("size > 1"), "node").join(sketches, "id"), "meetings")
-        pairs = met.select("doc", F.explode("picks").alias("one_id")).filter("doc.id != one_id").join(sketches.toDF("one_id", "one"), "one_id")
-        pairs = pairs.filter(may_link("doc", "one")).select(*pair("doc", "one")).distinct()
-        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        found = confirmed(pairs, docs)
-        links = found if links is None else links.unionByName(found)
-        # What is still apart, in nodes that hold more than that pair.
-        labels = components(links)
-        labelled = met.filter("size > 2").select("node", "doc", F.col("doc.id").alias("vertex")).join(labels, "vertex", "left")
-        labelled = labelled.select("node", "doc", F.coalesce("label", "vertex").alias("label"))
-        parts = labelled.groupBy("node", "label").agg(F.count(F.lit(1)).alias("n"))
-        apart = parts.groupBy("node").agg(F.max_by("label", F.struct("n", "label")).alias("main"), (F.sum("n") - F.max("n")).alias("apart"), F.sum("n").alias("size"))
-        labelled = stored(labelled.join(apart.filter("apart > 0"), "node"), "apart")
-        few = labelled.filter(F.col("apart") <= SMALL).select("node", F.col("doc.id").alias("id"), "label", "main", "size")
-        pairs = stored(alike_in_nodes(few, docs).join(compared, ["a", "b"], "left_anti"), "pairs")
-        if not pairs.isEmpty():
-            compared = compared.unionByName(pairs)
-            links = links.unionByName(confirmed(pairs, docs))
-            labels = None
-        many = labelled.filter(F.col("apart") > SMALL)
-        if many.isEmpty():
-            break
-        tokens = first.select(F.col("doc_id").alias("id"), "tokens")
-        rows = stored(many.select(F.col("doc.id").alias("id"), "node").join(tokens, "id").mapInArrow(branch_on, "id long, node long"), "branches")
-    labels = labels if labels is not None else components(links)
+    # A few random members of each node against all others of it.
+    picks = F.array_distinct(F.array(*[F.min_by("id", F.xxhash64("node", "id", F.lit(i))) for i in range(PICKS)]))
+    nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), picks.alias("picks"))
+    met = stored(rows.join(nodes.filter("size > 1"), "node").join(sketches, "id"), "meetings")
+    pairs = met.select("doc", F.explode("picks").alias("one_id")).filter("doc.id != one_id").join(sketches.toDF("one_id", "one"), "one_id")
+    compared = stored(pairs.filter(may_link("doc", "one")).select(*pair("doc", "one")).distinct(), "pairs")
+    links = confirmed(compared, docs)
+    # What is still apart, in nodes that hold more than that pair.
+    labels = components(links)
+    labelled = met.filter("size > 2").select("node", F.col("id").alias("vertex")).join(labels, "vertex", "left")
+    labelled = labelled.select("node", F.col("vertex").alias("id"), F.coalesce("label", "vertex").alias("label"))
+    parts = labelled.groupBy("node", "label").agg(F.count(F.lit(1)).alias("n"))
+    apart = parts.groupBy("node").agg(F.max_by("label", F.struct("n", "label")).alias("main"), (F.sum("n") - F.max("n")).alias("apart"), F.sum("n").alias("size"))
+    labelled = stored(labelled.join(apart.filter("apart > 0"), "node"), "apart")
+    pairs = stored(alike_in_nodes(labelled, docs).join(compared, ["a", "b"], "left_anti"), "pairs")
+    if not pairs.isEmpty():
+        labels = components(links.unionByName(confirmed(pairs, docs)))
     owner = first.select("same", F.col("doc_id").alias("vertex")).join(labels, "vertex", "left")
     owner = owner.select("same", F.coalesce("label", "vertex").alias("component_id"))
     out = known.select("doc_id", "n_shingles", "same").join(owner, "same", "left")
