@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from surgewatch.llm.decontaminate import find_benchmark
 from surgewatch.llm.hilbert import ROW_OVERHEAD, hilbert_shards
-from surgewatch.llm.mixing import mix_sources, word_count
+from surgewatch.llm.mixing import scheduled_mix, word_count
 from surgewatch.llm.near_dups import near_duplicates
 from surgewatch.llm.quality import fit_votes, score_quality
 from surgewatch.llm.tables import read_columns, stored
@@ -39,11 +39,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights.
 
-    A document appears as often as the mix reads its words, rounded."""
-    taken = mix_sources(docs.select("doc_id", "source", word_count().alias("size"))).filter("taken > 0")
-    times = taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).filter("times > 0")
-    repeated = docs.join(times, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), "times")))
-    return repeated.select(*docs.columns)
+    A document appears as often as the mix reads its words, rounded. `turn` is
+    the place in the mix at which that reading begins."""
+    mixed = scheduled_mix(docs.select("doc_id", "source", word_count().alias("size")))
+    copies = mixed.filter("first_word = 0 and pass < round(taken / size)").select("doc_id", F.col("turn").alias("mix_turn"))
+    return docs.join(copies, "doc_id").select(*[c for c in docs.columns if c != "turn"], F.col("mix_turn").alias("turn"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

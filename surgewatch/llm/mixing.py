@@ -55,7 +55,8 @@ def source_targets(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most:
 
 def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The slots of the mix: source_no, block, `words` to read from the start of
-    that block, and `turn`, the slot's place in time.
+    that block, `pass` (0 when the source is read for the first time), and
+    `turn`, the slot's place in time.
 
     Slots are numbered source by source; a slot's turn is its number with the
     bits reversed, which is the time at which the van der Corput sequence comes
@@ -82,20 +83,16 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     block = F.col("slot") % F.col("blocks")
     read_before = F.expr("slot div blocks") * F.col("source_size") + block * block_words
     words = F.least(F.lit(block_words).cast("long"), F.col("wanted") - read_before)
-    return s.select("source_no", block.alias("block"), words.alias("words"), turn.alias("turn"))
+    return s.select("source_no", block.alias("block"), words.alias("words"), F.expr("slot div blocks").alias("pass"), turn.alias("turn"))
 
 
 def word_count(text: str = "text"):
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7, **rule) -> DataFrame:
-    """Add source_size, target and taken: how many of a document's words the mix
-    reads, repeats counted. `docs` has doc_id, source and size (in words).
-
-    A document without words is never taken; repeated rows are separate
-    documents. The shuffle depends on doc_id and `seed` alone, so reruns
-    agree."""
+def readings(docs: DataFrame, block_words: int, seed: int, **rule) -> DataFrame:
+    """What the slots read of the documents, with each input row as `doc`; see
+    scheduled_mix."""
     size = F.coalesce(F.col(DOC)["size"], F.lit(0)).cast("long")
     sized = stored(packed(docs).select(DOC, size.alias("size"), F.col(DOC)["source"].alias("source")), "sizes")
     targets = stored(source_targets(sized, **rule), "targets")
@@ -109,21 +106,43 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7,
     )
     low = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
     high = F.col("start") + F.col("size") - F.col("block") * block_words
-    read = F.greatest(F.least(high, F.col("words")) - low, F.lit(0))
-    taken = pieces.join(schedule(targets, block_words), ["source_no", "block"]).groupBy("position").agg(F.sum(read).alias("taken"))
-    mixed = placed.join(taken, "position", "left")
-    return unpacked(
-        mixed,
-        source_size=F.col("source_size"),
-        target=F.col("target"),
-        taken=F.coalesce("taken", F.lit(0)).cast("long"),
-    )
+    read = F.greatest(F.least(high, F.col("words")) - low, F.lit(0)).cast("long")
+    first_word = F.col("block") * block_words + low - F.col("start")
+    reads = pieces.join(schedule(targets, block_words), ["source_no", "block"])
+    reads = reads.select("position", "turn", "pass", "block", first_word.cast("long").alias("first_word"), read.alias("n_words"))
+    mixed = placed.join(reads.filter("n_words > 0"), "position", "left")
+    taken = F.sum("n_words").over(Window.partitionBy("position"))
+    return mixed.withColumn("taken", F.coalesce(taken, F.lit(0)).cast("long"))
+
+
+def scheduled_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7, **rule) -> DataFrame:
+    """The mix itself: in the order of `turn` and `position`, its rows say which
+    words to read next. `docs` has doc_id, source and size (in words).
+
+    A row is a stretch of `n_words` words of a document from `first_word` (0 for
+    the first) on, read in `pass` from `block` of its source. All rows of a
+    document have source_size, target and taken, see mix_sources. A document
+    that the mix leaves out has one row without a turn."""
+    mixed = readings(docs, block_words, seed, **rule)
+    new = ["source_size", "target", "taken", "turn", "position", "pass", "block", "first_word", "n_words"]
+    return unpacked(mixed, **{name: F.col(name) for name in new})
+
+
+def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7, **rule) -> DataFrame:
+    """Add source_size, target and taken: how many of a document's words the mix
+    reads, repeats counted. `docs` has doc_id, source and size (in words).
+
+    A document without words is never taken; repeated rows are separate
+    documents. The shuffle depends on doc_id and `seed` alone, so reruns
+    agree."""
+    once = readings(docs, block_words, seed, **rule).filter("turn is null or (pass = 0 and first_word = 0)")
+    return unpacked(once, source_size=F.col("source_size"), target=F.col("target"), taken=F.col("taken"))
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all documents: sources weigh 3, 1, 2 in turn and share 150% of all
-    words, none giving more than twice its own. Returns what the mix takes of
-    every document."""
+    words, none giving more than twice its own. Returns the mix in the order in
+    which it is read, and last the documents that it leaves out."""
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "source", "text")
-    sized = docs.select("doc_id", "source", word_count().alias("size"))
-    return mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken")
+    mixed = stored(scheduled_mix(docs.select("doc_id", "source", word_count().alias("size"))), "mix")
+    return mixed.orderBy(F.col("turn").asc_nulls_last(), "position")

@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from surgewatch.llm.hilbert import curve_index, hilbert_shards, write_shards
-from surgewatch.llm.mixing import mix_sources, schedule, source_targets
+from surgewatch.llm.mixing import mix_sources, schedule, scheduled_mix, source_targets
 from tests.llm.texts import with_doubled
 
 
@@ -66,3 +66,27 @@ def test_schedule_is_even_in_time(spark):
     half = slots[: len(slots) // 2]
     for source in range(3):
         assert abs(sum(s.source_no == source for s in half) - sum(s.source_no == source for s in slots) / 2) < 0.03 * len(slots)
+
+
+def test_mix_reads_sources_evenly_and_documents_in_order(spark):
+    rows = [(i, f"s{i % 3}", i * 53 % 400) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    out = scheduled_mix(docs, block_words=64).orderBy("turn", "position").collect()
+    reads = [r for r in out if r.turn is not None]
+    assert {r.doc_id for r in out} == set(range(600)) and all(r.taken == 0 for r in out if r.turn is None)
+    # Each tenth of the mix holds the sources near their shares of the whole.
+    total = sum(r.n_words for r in reads)
+    share = {s: sum(r.n_words for r in reads if r.source == s) / total for s in ("s0", "s1", "s2")}
+    parts, at = [dict.fromkeys(share, 0) for _ in range(10)], 0
+    for r in reads:
+        parts[at * 10 // total][r.source] += r.n_words
+        at += r.n_words
+    assert all(abs(part[s] / sum(part.values()) - share[s]) < 0.05 for part in parts for s in share)
+    # In each pass a document is read from its first word on without gaps.
+    ends, taken = {}, dict.fromkeys(range(600), 0)
+    for r in sorted(reads, key=lambda r: (r.doc_id, r["pass"], r.first_word)):
+        assert r.first_word == ends.get((r.doc_id, r["pass"]), 0)
+        ends[r.doc_id, r["pass"]] = r.first_word + r.n_words
+        taken[r.doc_id] += r.n_words
+    assert all(end <= rows[i][2] for (i, _), end in ends.items())
+    assert taken == {r.doc_id: r.taken for r in mix_sources(docs, block_words=64).collect()}
