@@ -15,7 +15,7 @@ from surgewatch.llm.hilbert import ROW_OVERHEAD, hilbert_shards
 from surgewatch.llm.mixing import scheduled_mix, word_count
 from surgewatch.llm.near_dups import near_duplicates
 from surgewatch.llm.quality import fit_votes, score_quality
-from surgewatch.llm.tables import read_columns, stored
+from surgewatch.llm.tables import packed, read_columns, stored, unpacked
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,9 +41,10 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
     A document appears as often as the mix reads its words, rounded. `turn` is
     the place in the mix at which that reading begins."""
-    mixed = scheduled_mix(docs.select("doc_id", "source", word_count().alias("size")))
-    copies = mixed.filter("first_word = 0 and pass < round(taken / size)").select("doc_id", F.col("turn").alias("mix_turn"))
-    return docs.join(copies, "doc_id").select(*[c for c in docs.columns if c != "turn"], F.col("mix_turn").alias("turn"))
+    rows = stored(packed(docs).withColumn("row", F.monotonically_increasing_id()), "numbered")
+    sized = rows.select("row", "doc.doc_id", "doc.source", word_count("doc.text").alias("size"))
+    copies = scheduled_mix(sized).filter("first_word = 0 and pass < round(taken / size)").select("row", "turn")
+    return unpacked(rows.join(copies, "row"), turn=F.col("turn"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

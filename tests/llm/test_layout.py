@@ -1,9 +1,12 @@
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix
 from surgewatch.llm.hilbert import curve_index, hilbert_shards, write_shards
 from surgewatch.llm.mixing import mix_sources, schedule, scheduled_mix, source_targets
-from tests.llm.texts import with_doubled
+from tests.llm.texts import DOCUMENTS, with_doubled, words
 
 
 def test_curve_visits_every_cell_by_single_steps():
@@ -90,3 +93,14 @@ def test_mix_reads_sources_evenly_and_documents_in_order(spark):
         taken[r.doc_id] += r.n_words
     assert all(end <= rows[i][2] for (i, _), end in ends.items())
     assert taken == {r.doc_id: r.taken for r in mix_sources(docs, block_words=64).collect()}
+
+
+def test_pipeline_mixes_rows_without_or_with_equal_ids(spark):
+    ids = [None, None, 7, 7, *range(10, 30)]
+    texts = [" ".join(words(i, 300)) for i in range(len(ids))]
+    docs = spark.createDataFrame([(i, t, "a", "en", "", "kept") for i, t in zip(ids, texts, strict=True)], DOCUMENTS)
+    out = mix(spark, docs, "").collect()
+    times = Counter((r.doc_id, r.text) for r in out)
+    # The mix has 150% of the words, so it reads every document once or twice.
+    assert set(times) == set(zip(ids, texts, strict=True)) and set(times.values()) == {1, 2}
+    assert all(r.row == "kept" and r.turn is not None for r in out)
