@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm.decontaminate import find_benchmark
+from surgewatch.llm.decontaminate import WINDOW, find_benchmark, without_hits
 from surgewatch.llm.hilbert import ROW_OVERHEAD, hilbert_shards
 from surgewatch.llm.mixing import scheduled_mix, word_count
 from surgewatch.llm.near_dups import near_duplicates
@@ -31,9 +31,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark passage."""
+    """Drop documents with a run of 10 or more benchmark words, and cut shorter
+    ones out: a short benchmark item may be a common phrase."""
     found = find_benchmark(docs, read_columns(spark, tables_dir, "benchmark", "item_id", "text"))
-    return found.filter(F.size("hits") == 0).select(*docs.columns)
+    found = stored(found, "benchmark-words")  # else the search runs again for the cut
+    leaks = F.exists("hits", lambda h: h["last"] - h["first"] + 1 >= WINDOW)
+    return without_hits(found.filter(~leaks)).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

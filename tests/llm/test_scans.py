@@ -3,6 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_leaks
 from surgewatch.llm.decontaminate import find_benchmark, without_hits
 from surgewatch.llm.pseudonyms import luhn_sum, replace_personal_data
 from surgewatch.llm.secrets import scan_secrets, span_text
@@ -42,6 +43,14 @@ def test_benchmark_hits_equal_a_comparison_of_all_windows(spark):
     assert plain_words(cut[1]) == words(1, 200)[:20] + words(1, 200)[40:]
 
 
+def test_pipeline_keeps_documents_with_short_benchmark_items(spark, scratch):
+    passage = " ".join(words(70, 10))
+    spark.createDataFrame([(1, passage), (2, "of the")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = [(1, f"before {passage} after"), (2, "one of the many"), (3, "nothing"), (4, None)]
+    out = drop_benchmark_leaks(spark, spark.createDataFrame(texts, "doc_id long, text string"), scratch).collect()
+    assert {r.doc_id: (r.text or "").split() for r in out} == {2: ["one", "many"], 3: ["nothing"], 4: []}
+
+
 def test_secrets_with_places_and_owners(spark):
     # All credentials here are made up for the test.
     shared, own = "0a1b2c3d4e5f6a7b8c9d0e1f", "Zx81Qw9LmN4rT7uVb2Kp"
