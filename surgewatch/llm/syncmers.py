@@ -8,16 +8,13 @@ touches, and equal passages have equal anchors wherever they stand.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgewatch.llm.runs import MIX, distinct, run_hashes, sliding_min
-from surgewatch.llm.tables import read_columns
+from surgewatch.llm.tables import DOC, packed, unpacked
 
 K = 12
 S = 6
@@ -92,67 +89,18 @@ def add_fingerprints(docs: DataFrame) -> DataFrame:
     return docs.withColumn("fingerprint", F.arrow_udf(of, "string")("text"))
 
 
-def beside_next(docs: DataFrame, parts: int) -> DataFrame:
-    """Rows in runs of ascending doc_id, one run a partition, each followed by
-    the first row of the next run (`extra`), so that every row meets the next.
-
-    After the last document comes the first. Runs are cut at quantiles of
-    doc_id; only these go to the driver."""
-    cuts = sorted({int(c) for c in docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.2 / parts)})
-    bounds = F.array(*[F.lit(c).cast("long") for c in cuts]) if cuts else F.array().cast("array<long>")
-    run = F.size(F.filter(bounds, lambda c: c <= F.col("doc_id")))
-    rows = docs.withColumn("run", F.when(F.col("doc_id").isNull(), 0).otherwise(run)).withColumn("extra", F.lit(False))
-    firsts = [(r["run"], r["first"]) for r in rows.groupBy("run").agg(F.min("doc_id").alias("first")).orderBy("run").collect()]
-    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts) if first is not None}
-    if before:
-        to = F.element_at(F.create_map(*[F.lit(x) for pair in before.items() for x in pair]), F.col("doc_id"))
-        heads = docs.filter(F.col("doc_id").isin(list(before))).withColumn("run", to).withColumn("extra", F.lit(True))
-        rows = rows.unionByName(heads)
-    return rows.repartition(max(1, len(firsts)), "run").sortWithinPartitions("run", "extra", "doc_id")
-
-
-FIELDS = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-
-
-def compare_with_next(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fingerprints of each document, of the next one, and of the document with
-    its second half overwritten by the start of the next."""
-
-    def compared(row, after):
-        _, doc_id, text, anchors = row
-        half = len(text) // 2
-        edited = text[: len(text) - half] + after[2][:half]
-        changed = fingerprint(edited)
-        digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-        near = likeness(anchors, changed), likeness(anchors, after[3])
-        return doc_id, len(text), digest, as_text(anchors), as_text(changed), *near
-
-    waiting = None
-    for batch in batches:
-        out = []
-        for run, doc_id, text, extra in zip(*(batch.column(c).to_pylist() for c in ("run", "doc_id", "text", "extra")), strict=True):
-            row = run, doc_id, text or "", fingerprint(text or "")
-            if waiting:
-                out.append(compared(waiting, row if waiting[0] == run else waiting))
-            waiting = None if extra else row
-        yield as_batch(out)
-    if waiting:  # only a table without any doc_id has no row to follow the last
-        yield as_batch([compared(waiting, waiting)])
-
-
-def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    names = [f.split()[0] for f in FIELDS.split(", ")]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-    columns = list(zip(*rows, strict=True)) or [[] for _ in names]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
-
-
-def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint every document, its edited text and the next document, and
-    say how alike they are.
-
-    The edited text keeps the first half of the document, followed by as many
-    characters from the start of the next document (or all it has)."""
-    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return beside_next(docs, parts).mapInArrow(compare_with_next, FIELDS)
+def compare_fingerprints(docs: DataFrame, text: str, *others: str) -> DataFrame:
+    """Add `fingerprints`, those of the column `text` and of the other text
+    columns, and `likeness` of each other text to the first, from 0 to 1."""
+
+    def compare(*columns: pa.Array) -> pa.Array:
+        rows = []
+        for texts in zip(*columns, strict=True):
+            first, *rest = (fingerprint(t.as_py() or "") for t in texts)
+            rows.append({"fingerprints": [as_text(f) for f in (first, *rest)], "likeness": [likeness(first, f) for f in rest]})
+        return pa.array(rows, pa.struct([("fingerprints", pa.list_(pa.string())), ("likeness", pa.list_(pa.float64()))]))
+
+    found = F.arrow_udf(compare, "struct<fingerprints: array<string>, likeness: array<double>>")
+    rows = packed(docs)
+    rows = rows.withColumn("found", found(*[F.col(DOC)[c] for c in (text, *others)]))
+    return unpacked(rows, fingerprints=F.col("found.fingerprints"), likeness=F.col("found.likeness"))

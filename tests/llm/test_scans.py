@@ -1,13 +1,14 @@
-import hashlib
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_leaks
 from surgewatch.llm.decontaminate import find_benchmark, without_hits
 from surgewatch.llm.pseudonyms import luhn_sum, replace_personal_data
+from surgewatch.llm.runs import run_hashes
 from surgewatch.llm.secrets import scan_secrets, span_text
-from surgewatch.llm.syncmers import add_fingerprints, beside_next, compare_with_next, FIELDS, fingerprint, likeness, matches
+from surgewatch.llm.syncmers import add_fingerprints, compare_fingerprints, fingerprint, likeness, matches
 from tests.llm.texts import DOCUMENTS, corpus, with_doubled, words
 
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -90,20 +91,33 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert replace_personal_data(cards, "k").select("text").distinct().count() == 2000
 
 
-def test_edited_texts_and_likeness(spark):
-    rows = corpus()
-    docs = spark.createDataFrame(rows, DOCUMENTS).select("doc_id", "text")
-    found = {r.doc_id: r for r in beside_next(docs, 4).mapInArrow(compare_with_next, FIELDS).collect()}
-    assert len(found) == len(rows)
-    for (i, text, *_), (_, after, *_) in zip(rows, rows[1:] + rows[:1], strict=True):
-        text, after = text or "", after or ""
-        half = len(text) // 2
-        edited = text[: len(text) - half] + after[:half]
-        assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and found[i].n_chars == len(text)
-    assert found[1].fingerprint == found[3].fingerprint and found[1].near_next > 0.9 and found[5].near_edited > 0.3
+def anchors_by_definition(text: str) -> set[str]:
+    """Runs of 12 characters whose inner run of 6 with the smallest hash is the
+    first or the last."""
+    padded = "\0" * 11 + text
+    code = lambda run: int(run_hashes(np.frombuffer(run.encode("utf-32-le"), np.uint32), 6)[0])
+    found = set()
+    for i in range(len(text)):
+        inner = [code(padded[i + j : i + j + 6]) for j in range(7)]
+        if min(inner) in (inner[0], inner[-1]):
+            found.add(padded[i : i + 12])
+    return found
+
+
+def test_fingerprints_and_likeness(spark):
+    texts = {i: t or "" for i, t, *_ in corpus()}
+    pairs = [(i, texts[i], texts[i % 16 + 1], "x") for i in texts]
+    docs = spark.createDataFrame([*pairs, pairs[0], (20, None, "", None)], "doc_id long, text string, other string, likeness string")
+    found = {r.doc_id: r for r in compare_fingerprints(docs, "text", "other").collect()}
+    for i, text, other, _ in pairs:
+        own, theirs = anchors_by_definition(text[:3000]), anchors_by_definition(other[:3000])
+        if len(own | theirs) <= 128 and own and theirs:  # fingerprints hold all anchors, so likeness is exact
+            assert found[i].likeness == [2 * len(own & theirs) / (len(own) + len(theirs))]
+    assert found[1].fingerprints[0] == found[3].fingerprints[0] and found[1].likeness[0] > 0.9
+    assert found[20].fingerprints == ["", ""] and found[20].likeness == [1.0]
     assert likeness(fingerprint(" ".join(words(60, 99))), fingerprint(" ".join(words(61, 99)))) < 0.1
     assert add_fingerprints(docs).filter("doc_id = 8").first().fingerprint == ""
-    assert beside_next(docs.limit(0), 4).mapInArrow(compare_with_next, FIELDS).count() == 0
+    assert compare_fingerprints(docs.limit(0), "text", "other").count() == 0
 
 
 def test_anchors_match_a_moved_passage():
