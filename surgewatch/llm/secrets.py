@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm.matches import length_read, split_at_matches
+from surgewatch.llm.matches import let, match_ends, split_at_matches
 from surgewatch.llm.tables import DOC, packed, read_columns, stored, unpacked
 
 #: Name, pattern, group that holds the value (0: the whole match), least length of the value.
@@ -23,6 +23,7 @@ KINDS = [
 #: A run of token characters with letters and digits; a candidate that only its owners can confirm.
 OPAQUE = ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}", 0, 20)
 SHARED_BY = 3  # owners from which on a value counts as a copied example
+COPIED_TO = 1000  # repositories from which on it does, whoever owns them
 
 
 SPANS = "array<struct<start: int, rank: int, stop: int, value: bigint>>"
@@ -30,16 +31,17 @@ SPANS = "array<struct<start: int, rank: int, stop: int, value: bigint>>"
 
 def spans_of_kind(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
     """Matches of one kind whose value is long enough."""
-    matches = split_at_matches(text, pattern, group)
 
-    def span(m: Column, i: Column) -> Column:
+    def span(m: Column, stop: Column) -> Column:
         value = m[f"group{group}" if group else "found"]
-        stop = length_read(F.slice(matches, 1, i + 1))
         hashed = F.when(F.length(value) >= least, F.xxhash64(value))
         return F.struct((stop - F.length(m["found"])).alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), hashed.alias("value"))
 
-    spans = F.filter(F.transform(matches, span), lambda s: s["value"].isNotNull())
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
+    def spans(matches: Column) -> Column:
+        every = let(match_ends(matches), lambda ends: F.transform(matches, lambda m, i: span(m, F.get(ends, i))))
+        return F.filter(every, lambda s: s["value"].isNotNull())
+
+    return F.when(text.rlike(pattern), let(split_at_matches(text, pattern, group), spans)).otherwise(F.array().cast(SPANS))
 
 
 def candidates(text: Column) -> Column:
@@ -48,12 +50,14 @@ def candidates(text: Column) -> Column:
     return F.array_sort(F.concat(*[spans_of_kind(text, i, *rest) for i, (_, *rest) in enumerate([*KINDS, OPAQUE])]))
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source", repository: str | None = None, shared_by: int = SHARED_BY) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, owner: str = "source", repository: str | None = None, shared_by: int = SHARED_BY, copied_to: int = COPIED_TO
+) -> DataFrame:
     """Add `secrets`: array of structs of start, rank (0 assign, 1 access, 2
     hex, 3 opaque), stop, owners, repositories and live.
 
-    `live` is false for values of `shared_by` or more owners, which are copied
-    examples. Opaque tokens are listed only if live and outside all other spans.
+    `live` is false for values of `shared_by` or more owners, or in `copied_to`
+    or more repositories: these are copied examples. Opaque tokens are listed only if live and outside all other spans.
     Without a `repository` column every document counts as one. A null text has
     no secrets; a null owner is one more owner."""
     rows = packed(docs).withColumn("row", F.monotonically_increasing_id())
@@ -69,7 +73,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str | None
     spread = each.groupBy(F.col("span.value").alias("value")).agg(
         F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
     )
-    live = F.col("owners") < shared_by
+    live = (F.col("owners") < shared_by) & (F.col("repositories") < copied_to)
     rated = each.join(spread, F.col("span.value") == F.col("value")).select(
         "row", F.struct("span.start", "span.rank", "span.stop", "owners", "repositories", live.alias("live")).alias("secret")
     )
