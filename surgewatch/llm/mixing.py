@@ -8,7 +8,7 @@ equally many words from its source's documents in shuffled order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgewatch.llm.ordering import with_positions
@@ -19,7 +19,6 @@ SHARE = 1.5  # words of the mix for each word of the corpus
 MOST_PASSES = 2
 BLOCK_WORDS = 256
 WORD = r"[^\x20\x09-\x0D]+"
-SPREAD = 65_536  # slots that one row expands to
 
 
 def source_targets(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST_PASSES) -> DataFrame:
@@ -54,95 +53,81 @@ def source_targets(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most:
 
 
 def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The slots of the mix: source_no, block, `words` to read from the start of
-    that block, `pass` (0 when the source is read for the first time), and
-    `turn`, the slot's place in time.
-
-    Slots are numbered source by source; a slot's turn is its number with the
-    bits reversed, which is the time at which the van der Corput sequence comes
-    to that point. A source's blocks are read in passes, the last slot only as
-    far as the target."""
-    blocks = F.expr(f"(source_size + {block_words - 1}) div {block_words}")
+    """Add to each source what places its slots in the mix: `wanted` words,
+    `blocks` of its text, its `first_slot` and the `bits` of a slot number.
+
+    Slots are numbered source by source. A source's blocks are read in passes,
+    the last slot only as far as the target."""
     wanted = F.round("target").cast("long")
-    s = targets.filter((F.col("source_size") > 0) & (wanted > 0)).select(
-        "source_no", "source_size", wanted.alias("wanted"), blocks.alias("blocks")
-    )
-    rest = F.col("wanted") % F.col("source_size")
-    slots = F.expr("wanted div source_size") * F.col("blocks") + F.ceil(rest / F.lit(block_words))
+    s = targets.withColumn("wanted", F.when(F.col("source_size") > 0, wanted).otherwise(0))
+    s = s.withColumn("blocks", F.expr(f"(source_size + {block_words - 1}) div {block_words}"))
+    rest = F.when(F.col("source_size") > 0, F.col("wanted") % F.col("source_size")).otherwise(0)
+    slots = F.coalesce(F.expr("wanted div nullif(source_size, 0)"), F.lit(0)) * F.col("blocks") + F.ceil(rest / F.lit(block_words))
     s = s.withColumn("slots", slots.cast("long"))
     before = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     every = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    s = s.select(
-        "*",
-        F.coalesce(F.sum("slots").over(before), F.lit(0)).alias("first_slot"),
-        F.length(F.bin(F.sum("slots").over(every))).alias("bits"),
-    )
-    s = s.withColumn("run", F.explode(F.expr(f"sequence(0L, (slots - 1) div {SPREAD})"))).repartition("source_no", "run")
-    s = s.withColumn("slot", F.explode(F.expr(f"sequence(run * {SPREAD}, least(slots, (run + 1) * {SPREAD}) - 1)")))
-    turn = F.conv(F.reverse(F.expr("lpad(bin(first_slot + slot), bits, '0')")), 2, 10).cast("long")
-    block = F.col("slot") % F.col("blocks")
-    read_before = F.expr("slot div blocks") * F.col("source_size") + block * block_words
-    words = F.least(F.lit(block_words).cast("long"), F.col("wanted") - read_before)
-    return s.select("source_no", block.alias("block"), words.alias("words"), F.expr("slot div blocks").alias("pass"), turn.alias("turn"))
+    first = F.coalesce(F.sum("slots").over(before), F.lit(0)).alias("first_slot")
+    return s.select("*", first, F.length(F.bin(F.sum("slots").over(every))).alias("bits")).drop("slots")
+
+
+def readings(block_words: int) -> Column:
+    """What the mix reads of a document (start, size) of a scheduled source, in
+    order of its words, pass by pass.
+
+    A slot's turn is its number with the bits reversed: the time at which the
+    van der Corput sequence comes to that point."""
+    start, size, source_size, wanted = (F.col(c) for c in ("start", "size", "source_size", "wanted"))
+
+    def reading(turn: Column, block: Column) -> Column:
+        low = F.greatest(start - block * block_words, F.lit(0))
+        read_to = F.least(start + size - block * block_words, F.lit(block_words), wanted - turn * source_size - block * block_words)
+        slot = F.col("first_slot") + turn * F.col("blocks") + block
+        return F.struct(
+            F.conv(F.reverse(F.lpad(F.bin(slot), F.col("bits"), F.lit("0"))), 2, 10).cast("long").alias("turn"),
+            turn.alias("pass"),
+            block.alias("block"),
+            low.cast("long").alias("place"),
+            (block * block_words + low - start).cast("long").alias("first_word"),
+            (read_to - low).cast("long").alias("n_words"),
+        )
+
+    passes = F.expr("sequence(0L, (wanted - 1) div source_size)")
+    blocks = F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")
+    every = F.flatten(F.transform(passes, lambda turn: F.transform(blocks, lambda block: reading(turn, block))))
+    none = F.array().cast("array<struct<turn: bigint, pass: bigint, block: bigint, place: bigint, first_word: bigint, n_words: bigint>>")
+    return F.when((size > 0) & (wanted > 0), F.filter(every, lambda r: r["n_words"] > 0)).otherwise(none)
 
 
 def word_count(text: str = "text"):
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def readings(docs: DataFrame, block_words: int, seed: int, **rule) -> DataFrame:
-    """What the slots read of the documents, with each input row as `doc`; see
-    scheduled_mix."""
-    size = F.coalesce(F.col(DOC)["size"], F.lit(0)).cast("long")
-    sized = stored(packed(docs).select(DOC, size.alias("size"), F.col(DOC)["source"].alias("source")), "sizes")
-    targets = stored(source_targets(sized, **rule), "targets")
-    own = targets.select(F.col("source").alias("s"), "source_no", "source_size", "source_start", "target")
-    placed = sized.join(own, F.col("source").eqNullSafe(F.col("s"))).drop("s", "source")
-    order = [F.col("source_no"), F.xxhash64(F.col(DOC)["doc_id"], F.lit(seed)), F.col(DOC)["doc_id"]]
-    placed = with_positions(placed, order, "size").withColumn("start", F.col("size_before") - F.col("source_start"))
-    pieces = placed.filter("size > 0").select(
-        "position", "source_no", "start", "size",
-        F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")).alias("block"),
-    )
-    low = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
-    high = F.col("start") + F.col("size") - F.col("block") * block_words
-    read = F.greatest(F.least(high, F.col("words")) - low, F.lit(0)).cast("long")
-    first_word = F.col("block") * block_words + low - F.col("start")
-    reads = pieces.join(schedule(targets, block_words), ["source_no", "block"])
-    reads = reads.select("position", "turn", "pass", "block", first_word.cast("long").alias("first_word"), read.alias("n_words"))
-    mixed = placed.join(reads.filter("n_words > 0"), "position", "left")
-    taken = F.sum("n_words").over(Window.partitionBy("position"))
-    return mixed.withColumn("taken", F.coalesce(taken, F.lit(0)).cast("long"))
-
-
-def scheduled_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7, **rule) -> DataFrame:
-    """The mix itself: in the order of `turn` and `position`, its rows say which
-    words to read next. `docs` has doc_id, source and size (in words).
-
-    A row is a stretch of `n_words` words of a document from `first_word` (0 for
-    the first) on, read in `pass` from `block` of its source. All rows of a
-    document have source_size, target and taken, see mix_sources. A document
-    that the mix leaves out has one row without a turn."""
-    mixed = readings(docs, block_words, seed, **rule)
-    new = ["source_size", "target", "taken", "turn", "position", "pass", "block", "first_word", "n_words"]
-    return unpacked(mixed, **{name: F.col(name) for name in new})
-
-
 def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7, **rule) -> DataFrame:
-    """Add source_size, target and taken: how many of a document's words the mix
-    reads, repeats counted. `docs` has doc_id, source and size (in words).
+    """Add source_size, target, taken and `reads`. `docs` has doc_id, source and
+    size (in words).
+
+    `taken` says how many of a document's words the mix reads, repeats counted,
+    and `reads` which ones and when: array of structs of turn, pass, block,
+    place (in the block), first_word and n_words. The mix itself is all these
+    stretches in the order of turn and place.
 
     A document without words is never taken; repeated rows are separate
     documents. The shuffle depends on doc_id and `seed` alone, so reruns
     agree."""
-    once = readings(docs, block_words, seed, **rule).filter("turn is null or (pass = 0 and first_word = 0)")
-    return unpacked(once, source_size=F.col("source_size"), target=F.col("target"), taken=F.col("taken"))
+    size = F.coalesce(F.col(DOC)["size"], F.lit(0)).cast("long")
+    sized = stored(packed(docs).select(DOC, size.alias("size"), F.col(DOC)["source"].alias("source")), "sizes")
+    own = stored(schedule(source_targets(sized, **rule), block_words).withColumnRenamed("source", "s"), "targets")
+    placed = sized.join(own, F.col("source").eqNullSafe(F.col("s"))).drop("s", "source")
+    order = [F.col("source_no"), F.xxhash64(F.col(DOC)["doc_id"], F.lit(seed)), F.col(DOC)["doc_id"]]
+    placed = with_positions(placed, order, "size").withColumn("start", F.col("size_before") - F.col("source_start"))
+    mixed = placed.withColumn("reads", readings(block_words))
+    taken = F.aggregate("reads", F.lit(0).cast("long"), lambda total, r: total + r["n_words"])
+    return unpacked(mixed, source_size=F.col("source_size"), target=F.col("target"), taken=taken, reads=F.col("reads"))
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all documents: sources weigh 3, 1, 2 in turn and share 150% of all
-    words, none giving more than twice its own. Returns the mix in the order in
-    which it is read, and last the documents that it leaves out."""
+    words, none giving more than twice its own."""
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "source", "text")
-    mixed = stored(scheduled_mix(docs.select("doc_id", "source", word_count().alias("size"))), "mix")
-    return mixed.orderBy(F.col("turn").asc_nulls_last(), "position")
+    mixed = mix_sources(docs.select("doc_id", "source", word_count().alias("size")))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "reads")

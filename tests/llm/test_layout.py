@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import mix
 from surgewatch.llm.hilbert import curve_index, hilbert_shards, write_shards
-from surgewatch.llm.mixing import mix_sources, schedule, scheduled_mix, source_targets
+from surgewatch.llm.mixing import mix_sources
 from tests.llm.texts import DOCUMENTS, with_doubled, words
 
 
@@ -62,21 +62,12 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
-def test_schedule_is_even_in_time(spark):
-    sizes = spark.createDataFrame([("a", 30_000), ("b", 30_000), ("c", 30_000)], "source string, size long")
-    slots = schedule(source_targets(sizes), 64).orderBy("turn").collect()
-    assert len({s.turn for s in slots}) == len(slots)
-    half = slots[: len(slots) // 2]
-    for source in range(3):
-        assert abs(sum(s.source_no == source for s in half) - sum(s.source_no == source for s in slots) / 2) < 0.03 * len(slots)
-
-
 def test_mix_reads_sources_evenly_and_documents_in_order(spark):
     rows = [(i, f"s{i % 3}", i * 53 % 400) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
-    out = scheduled_mix(docs, block_words=64).orderBy("turn", "position").collect()
-    reads = [r for r in out if r.turn is not None]
-    assert {r.doc_id for r in out} == set(range(600)) and all(r.taken == 0 for r in out if r.turn is None)
+    mixed = mix_sources(docs, block_words=64)
+    reads = mixed.select("doc_id", "source", F.inline("reads")).orderBy("turn", "place").collect()
+    assert len({(r.turn, r.place) for r in reads}) == len(reads)
     # Each tenth of the mix holds the sources near their shares of the whole.
     total = sum(r.n_words for r in reads)
     share = {s: sum(r.n_words for r in reads if r.source == s) / total for s in ("s0", "s1", "s2")}
@@ -92,7 +83,7 @@ def test_mix_reads_sources_evenly_and_documents_in_order(spark):
         ends[r.doc_id, r["pass"]] = r.first_word + r.n_words
         taken[r.doc_id] += r.n_words
     assert all(end <= rows[i][2] for (i, _), end in ends.items())
-    assert taken == {r.doc_id: r.taken for r in mix_sources(docs, block_words=64).collect()}
+    assert taken == {r.doc_id: r.taken for r in mixed.collect()}
 
 
 def test_pipeline_mixes_rows_without_or_with_equal_ids(spark):
