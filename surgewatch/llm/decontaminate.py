@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surgewatch.llm.runs import slices
 from surgewatch.llm.tables import DOC, packed, read_columns, stored, unpacked
 
 WINDOW = 10
@@ -101,7 +102,7 @@ def searcher(index: Broadcast, window: int) -> Callable[..., Column]:
 
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = WindowIndex(index.value, window)
-        for texts, earlier in batches:
+        for texts, earlier in slices(batches):
             rows = []
             for text, was in zip(texts.cast(pa.binary()), earlier.to_pylist(), strict=True):
                 n, hits, names = known.find(text.as_py())

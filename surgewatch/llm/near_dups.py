@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.llm.components import components
-from surgewatch.llm.runs import MIX, WordHashes, distinct, run_hashes
+from surgewatch.llm.runs import MIX, WordHashes, distinct, run_hashes, slices
 from surgewatch.llm.tables import read_columns, stored
 
 SHINGLE = 5
@@ -96,7 +96,7 @@ def summaries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Of each text: the size of its set, a digest of the set, two bits of each
     minwise token, and the nodes it reaches in every tree."""
     known = WordHashes()
-    for texts in batches:
+    for texts in slices(batches):
         sizes, same, tokens = [], [], np.zeros((len(texts), COMPARED), np.uint32)
         for i, text in enumerate(texts.cast(pa.binary())):
             shingles = shingle_set(text.as_py(), known)
@@ -142,7 +142,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = WordHashes()
-        for texts in batches:
+        for texts in slices(batches):
             yield pa.array([shingle_set(t.as_py(), known).view(np.int64) for t in texts.cast(pa.binary())], pa.list_(pa.int64()))
 
     full = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
@@ -155,7 +155,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def samples(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The smallest shingle hashes of each text, 32 bits of each, ascending."""
     known = WordHashes()
-    for texts in batches:
+    for texts in slices(batches):
         sets = (shingle_set(t.as_py(), known) for t in texts.cast(pa.binary()))
         yield pa.array([(s[: SAMPLE + 1] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary())
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgewatch.llm.runs import run_hashes
+from surgewatch.llm.runs import run_hashes, slices
 from surgewatch.llm.tables import DOC, packed, unpacked
 
 LEAST_WORDS = 6  # words of the shortest run
@@ -147,7 +147,7 @@ def collapse_runs(docs: DataFrame, least_words: int = LEAST_WORDS, least_times:
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         numbers = WordNumbers()
-        for texts in batches:
+        for texts in slices(batches):
             counts, found, collapsed = [], [], []
             for text in texts.cast(pa.binary()):
                 words = (text.as_py() or b"").split()

@@ -9,6 +9,7 @@ similarity as weight.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surgewatch.llm.runs import slices
 from surgewatch.llm.tables import read_columns
 
 MAX_LABELLED = 6000  # labelled documents in the model
@@ -113,9 +115,10 @@ def score_quality(docs: DataFrame, model: LatentVotes | None) -> DataFrame:
         return docs.withColumn("score", F.lit(0.5))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(texts: pa.Array) -> pa.Array:
-        terms = np.stack([term_shares(t.as_py()) for t in texts.cast(pa.binary())]) if len(texts) else np.zeros((0, TERMS), np.float32)
-        return pa.array(shared.value.scores(terms).astype(np.float64))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in slices(batches):
+            terms = np.stack([term_shares(t.as_py()) for t in texts.cast(pa.binary())])
+            yield pa.array(shared.value.scores(terms).astype(np.float64))
 
     return docs.withColumn("score", F.arrow_udf(score, "double")("text"))
 

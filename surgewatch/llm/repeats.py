@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm.runs import WordHashes, distinct, run_hashes, sliding_min
+from surgewatch.llm.runs import WordHashes, distinct, run_hashes, slices, sliding_min
 from surgewatch.llm.tables import read_columns, stored
 
 WINDOW = 50
@@ -51,7 +51,7 @@ def signed(values: np.ndarray) -> np.ndarray:
 def summaries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Words of each text, the digest of them all and its distinct anchors."""
     known = WordHashes()
-    for texts in batches:
+    for texts in slices(batches):
         rows = []
         for text in texts.cast(pa.binary()):
             words = words_of(text.as_py())
@@ -64,7 +64,7 @@ def summaries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def shared_windows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Hashes of the distinct windows of each text whose anchor is listed."""
     known = WordHashes()
-    for texts, anchors in batches:
+    for texts, anchors in slices(batches):
         out = []
         for text, listed in zip(texts.cast(pa.binary()), anchors, strict=True):
             hashes = known.of(words_of(text.as_py()))
@@ -87,7 +87,7 @@ def passages_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arr
     windows, with the anchors of those windows."""
     known = WordHashes()
     kind = pa.list_(pa.struct([("words", pa.string()), ("anchors", pa.list_(pa.int64()))]))
-    for texts, windows in batches:
+    for texts, windows in slices(batches):
         out = []
         for text, listed in zip(texts.cast(pa.binary()), windows, strict=True):
             words = words_of(text.as_py())
@@ -191,7 +191,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     runs = located.filter(F.size("runs") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, found in batches:
+        for texts, found in slices(batches):
             rest = [kept_words(words_of(t.as_py()), r) for t, r in zip(texts.cast(pa.binary()), found.to_pylist(), strict=True)]
             columns = [pa.array([len(w) for w in rest], pa.int64()), pa.array([digest(w) for w in rest]), pa.array([b" ".join(w).decode() for w in rest])]
             yield pa.StructArray.from_arrays(columns, ["n_kept", "kept_sha256", "text"])

@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-MAX_KNOWN = 500_000  # words whose hashes a worker remembers
+MAX_KNOWN = 100_000  # words whose hashes a worker remembers
+SLICE = 512  # texts that a worker holds results of at a time
+
+
+def slices(batches: Iterator, rows: int = SLICE) -> Iterator:
+    """The same arrays, or tuples of arrays, in smaller pieces."""
+    for batch in batches:
+        columns = (batch,) if isinstance(batch, pa.Array) else batch
+        for at in range(0, len(columns[0]), rows):
+            part = tuple(c.slice(at, rows) for c in columns)
+            yield part[0] if isinstance(batch, pa.Array) else part
 
 
 class WordHashes(dict):
