@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.llm.quality import held_out
-from surgewatch.llm.tables import read_columns
+from surgewatch.llm.tables import read_columns, stored
 
 MAX_LABELLED = 20_000  # labelled documents in the regression
 MAX_FEATURES = 4096
 MIN_EVIDENCE = 30.0  # log-likelihood ratio from which a feature is used
 BEGINNINGS = (4, 5, 7)
-COUNTED = 200_000  # features counted in a task before it passes them on
+COUNTED = 100_000  # features counted in a task before it passes them on
 PENALTY = 1.0
 
 #: Terms for groups of people; terms of one line are exchanged with each other.
@@ -61,8 +61,8 @@ def swapped(words: set[str], identity=IDENTITY) -> list[set[str]]:
 
 
 def telling_features(labelled: DataFrame) -> list[str]:
-    """Features whose presence tells toxic from other texts, over all labelled
-    documents: at most MAX_FEATURES, the strongest first."""
+    """Features whose presence tells toxic from other texts: at most
+    MAX_FEATURES, the strongest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter(), Counter()
@@ -127,11 +127,15 @@ def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, identity=IDENTITY, penalty: float = PENALTY
 ) -> tuple[dict[str, float], float]:
     """Weights of features and the base score, learned from `labels` (doc_id,
-    toxic). Features are chosen over all labelled texts; the regression uses at
-    most `max_labelled` of them, chosen by a hash of doc_id."""
+    toxic): at most half of `max_labelled` texts of either label, chosen by a
+    hash of doc_id. The base score makes up for the share of toxic texts that
+    this changes."""
     known = labels.filter("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    names = telling_features(labelled)
+    counts = {r.label: r.n for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    of_label = lambda label: known.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled // 2)
+    chosen = F.broadcast(of_label(0).unionByName(of_label(1)))
+    sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id"), "labelled-texts")
+    names = telling_features(sample)
     number = {f: i for i, f in enumerate(names)}
 
     def known_features(texts: pa.Array) -> pa.Array:
@@ -142,15 +146,18 @@ def fit_toxicity(
             out.append([sorted(number[f] for f in s if f in number) for s in sets])
         return pa.array(out, pa.list_(pa.list_(pa.int32())))
 
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = sample.select("doc_id", "label", F.arrow_udf(known_features, "array<array<int>>")("text").alias("sets")).collect()
     if not rows:
         return {}, 0.0
     rows.sort(key=lambda r: r.doc_id)
     pairs = [(i, other) for i, r in enumerate(rows) for other in r.sets[1:]]
-    weights = fit_weights([r.sets[0] for r in rows], np.array([r.label for r in rows]), pairs, len(names), penalty)
-    return dict(zip(names, weights.tolist(), strict=False)), float(weights[-1])
+    own = np.array([r.label for r in rows])
+    weights = fit_weights([r.sets[0] for r in rows], own, pairs, len(names), penalty)
+    base = float(weights[-1])
+    if len(counts) == 2:
+        drawn = {label: min(n, max_labelled // 2) for label, n in counts.items()}
+        base += float(np.log(counts[1] / counts[0] * drawn[0] / drawn[1]))
+    return dict(zip(names, weights.tolist(), strict=False)), base
 
 
 def score_toxicity(docs: DataFrame, model: tuple[dict[str, float], float]) -> DataFrame:
