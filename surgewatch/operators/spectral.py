@@ -14,14 +14,11 @@ Groups are decomposed in two ways, chosen per group by its cell count:
   the Gram matrix of their smaller side (numpy.linalg.eigh), larger ones with
   restarted Lanczos on sparse products (numpy.bincount), so a task's memory
   follows the group's cells, never its full query x user area;
-* larger groups never sit in one task: power iteration u <- B B^T u runs as
-  DataFrame joins and sums over all such groups at once, with the lineage cut
-  by checkpoint() every few rounds.
-
-Both start from the all-ones vector (which is never orthogonal to the
-non-negative leading vector and fixes its sign). When the top singular value
-is repeated, both return the projection of the all-ones vector onto its
-singular space, which is where power iteration converges.
+* larger groups never sit in one task: a Krylov method with three vectors runs
+  over all of them at once as joins and sums (see `_distributed_components`).
+
+Where the largest singular value is repeated, every path returns the
+projection of the all-ones vector onto the leading singular space.
 """
 
 from __future__ import annotations
@@ -157,36 +154,70 @@ def _local_components(cells: DataFrame, dense_entries: int) -> DataFrame:
     return cells.select(*GROUP, "uid", "row_query").groupBy(*GROUP).applyInPandas(decompose, schema)
 
 
-def _distributed_components(cells: DataFrame, tol: float = 1e-12, max_rounds: int = 20_000, every: int = 5) -> DataFrame:
-    """Power iteration u <- B B^T u / |B B^T u| as joins and sums over all
-    given groups at once. Every few rounds the iterate is checkpointed, so that
-    recovery never replays the whole loop, and groups whose vector no longer
-    moves leave it. Raises if a group doesn't converge."""
-    b = cut_lineage(cells.select(*GROUP, "uid", "row_query"))
-    u = cut_lineage(
-        b.select(*GROUP, "row_query").distinct().withColumn("u", F.lit(1.0)).withColumn("lam", F.lit(0.0))
-    )
-    found = u.limit(0)
-    for rnd in range(1, max_rounds + 1):
-        v = (
-            join_on(b, u.select(*GROUP, "row_query", "u"), GROUP + ["row_query"])
-            .groupBy(*GROUP, "uid")
-            .agg(F.sum("u").alias("v"))
+def _best_combination(dots: pd.Series) -> pd.Series:
+    """Of all combinations of x, r and p, the unit vector that B B^T stretches
+    most. `dots` holds the products of x, r, p with each other and with their
+    images; returns the three factors and the stretch."""
+    upper = np.triu_indices(3)
+    found = []
+    for d in dots:
+        gram, image = np.zeros((3, 3)), np.zeros((3, 3))
+        gram[upper], image[upper] = d[:6], d[6:]
+        gram, image = gram + np.triu(gram, 1).T, image + np.triu(image, 1).T
+        scale = np.where(np.diag(gram) > 0, 1 / np.sqrt(np.maximum(np.diag(gram), 1e-300)), 0.0)
+        sizes, axes = np.linalg.eigh(gram * np.outer(scale, scale))
+        axes = axes[:, sizes > 1e-12] / np.sqrt(sizes[sizes > 1e-12])
+        axes = scale[:, None] * axes
+        stretch, best = np.linalg.eigh(axes.T @ image @ axes)
+        factors = axes @ best[:, -1]
+        found.append([*(factors * (1 if factors[0] >= 0 else -1)), stretch[-1]])
+    return pd.Series(found)
+
+
+def _distributed_components(cells: DataFrame, tol: float = 1e-11, max_rounds: int = 2000) -> DataFrame:
+    """Leading vectors of groups too large for a task, all groups at once.
+
+    Each round multiplies the residual r = B B^T x - lambda x by the matrix, as
+    joins and sums, and takes the best combination of x, r and the last step p:
+    a Krylov method that keeps three vectors, with a few dozen rounds where
+    power iteration takes thousands. Rounds are checkpointed; converged groups
+    leave. Starting from ones keeps the projection of ones when the largest
+    value is repeated."""
+    rows = [*GROUP, "row_query"]
+    b = cut_lineage(cells.select(*rows, "uid"))
+
+    def times_matrix(vector: DataFrame, out: str) -> DataFrame:
+        per_user = join_on(b, vector, rows).groupBy(*GROUP, "uid").agg(F.sum("u").alias("v"))
+        return join_on(b, per_user, [*GROUP, "uid"]).groupBy(*rows).agg(F.sum("v").alias(out))
+
+    product = lambda one, other: F.sum(F.col(one) * F.col(other))
+    best = F.pandas_udf(_best_combination, "array<double>")
+    start = times_matrix(b.select(*rows).distinct().withColumn("u", F.lit(1.0)), "ax").withColumn("x", F.lit(1.0))
+    first = start.groupBy(*GROUP).agg((F.sum("ax") / F.count(F.lit(1))).alias("lam"))
+    state = join_on(start, first, GROUP).select(*rows, "x", "ax", F.lit(0.0).alias("p"), F.lit(0.0).alias("ap"), "lam")
+    state, found = cut_lineage(state), None
+    pairs = [("x", "x"), ("x", "r"), ("x", "p"), ("r", "r"), ("r", "p"), ("p", "p")]
+    for _ in range(max_rounds):
+        state = state.withColumn("r", F.col("ax") - F.col("lam") * F.col("x"))
+        state = join_on(state, times_matrix(state.select(*rows, F.col("r").alias("u")), "ar"), rows)
+        dots = F.array(*[product(i, j) for i, j in pairs], *[product(i, f"a{j}") for i, j in pairs])
+        step = state.groupBy(*GROUP).agg(dots.alias("d"), F.max("lam").alias("was"))
+        step = step.select(*GROUP, best("d").alias("c"), (F.sqrt(F.col("d")[3] / F.col("d")[0]) <= tol * F.col("was")).alias("done"))
+        moved = lambda r, p: F.col("c")[1] * F.col(r) + F.col("c")[2] * F.col(p)
+        state = join_on(state, step, GROUP).select(
+            *rows,
+            (F.col("c")[0] * F.col("x") + moved("r", "p")).alias("x"),
+            (F.col("c")[0] * F.col("ax") + moved("ar", "ap")).alias("ax"),
+            moved("r", "p").alias("p"), moved("ar", "ap").alias("ap"), F.col("c")[3].alias("lam"), "done",
         )
-        w = join_on(b, v, GROUP + ["uid"]).groupBy(*GROUP, "row_query").agg(F.sum("v").alias("w"))
-        norms = w.groupBy(*GROUP).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("lam"))
-        prev, u = u, join_on(w, norms, GROUP).select(*GROUP, "row_query", (F.col("w") / F.col("lam")).alias("u"), "lam")
-        if rnd % every:
-            continue
-        u = cut_lineage(u)
-        moved = join_on(u, prev.select(*GROUP, "row_query", F.col("u").alias("u_prev")), GROUP + ["row_query"])
-        moved = moved.groupBy(*GROUP).agg(F.max(F.abs(F.col("u") - F.col("u_prev"))).alias("d"))
-        still = cut_lineage(moved.filter(~(F.col("d") < tol)).select(*GROUP))
-        found = found.unionByName(join_on(u, still, GROUP, "left_anti"))
-        if still.isEmpty():
-            return found.select(*GROUP, "row_query", "u", F.sqrt("lam").alias("sigma"))
-        u, b = join_on(u, still, GROUP, "left_semi"), join_on(b, still, GROUP, "left_semi")
-    raise ArithmeticError(f"leading vectors of {still.count()} groups not found in {max_rounds} rounds")
+        state = cut_lineage(state)
+        done = state.filter("done").select(*rows, F.col("x").alias("u"), F.sqrt("lam").alias("sigma"))
+        if not done.isEmpty():
+            found = done if found is None else found.unionByName(done)
+        state = state.filter("not done").drop("done")
+        if state.isEmpty():
+            return done if found is None else found
+    raise ArithmeticError(f"leading vectors of {state.select(*GROUP).distinct().count()} groups not found in {max_rounds} rounds")
 
 
 def group_shapes(cells: DataFrame) -> DataFrame:
