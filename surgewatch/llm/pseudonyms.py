@@ -62,6 +62,22 @@ def permuted_text(text: Column, key: str) -> Column:
     return F.array_join(permuted(F.split(text, ""), key, moved_character), "")
 
 
+def digits_of(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def in_notation(number: Column, digits: Column) -> Column:
+    """`number` with its digits replaced in order; all other signs stay."""
+    start = F.struct(F.lit(1).alias("next"), F.lit("").alias("text"))
+
+    def add(state: Column, sign: Column) -> Column:
+        digit = sign.between("0", "9")
+        text = F.concat(state["text"], F.when(digit, F.substring(digits, state["next"], F.lit(1))).otherwise(sign))
+        return F.struct((state["next"] + F.when(digit, 1).otherwise(0)).alias("next"), text.alias("text"))
+
+    return F.aggregate(F.split(number, ""), start, add, lambda state: state["text"])
+
+
 def luhn_sum(digits: Column) -> Column:
     """Sum of a number's digits, every second from the right doubled."""
 
@@ -74,12 +90,18 @@ def luhn_sum(digits: Column) -> Column:
 
 
 def card_pseudonym(card: Column, key: str) -> Column:
-    """Another valid number: the first digit stays, the last one is its check
-    digit. Null for a number that isn't valid itself."""
-    digits = lambda text: F.regexp_replace(text, "[^0-9]", "")
-    body = F.concat(F.substring(card, 1, 1), permuted_text(F.substring(card, F.lit(2), F.length(card) - 2), key))
-    check = (10 - luhn_sum(F.concat(digits(body), F.lit("0"))) % 10) % 10
-    return F.when(luhn_sum(digits(card)) % 10 == 0, F.concat(body, check.cast("string")))
+    """Another valid number, the same in every notation: the first digit stays,
+    the last one is its check digit. Null for a number that isn't valid itself."""
+    digits = digits_of(card)
+    body = F.concat(F.substring(digits, 1, 1), permuted_text(F.substring(digits, F.lit(2), F.length(digits) - 2), key))
+    check = (10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
+    return F.when(luhn_sum(digits) % 10 == 0, in_notation(card, F.concat(body, check.cast("string"))))
+
+
+def phone_pseudonym(phone: Column, key: str) -> Column:
+    """Another number in the same part of the world: the first digit stays."""
+    digits = digits_of(phone)
+    return in_notation(phone, F.concat(F.substring(digits, 1, 1), permuted_text(F.substring(digits, F.lit(2), F.length(digits)), key)))
 
 
 def date_pseudonym(date: Column, key: str) -> Column:
@@ -101,13 +123,11 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a match, or null if the match fails its validation."""
     is_a = lambda pattern: value.rlike(f"^(?:{pattern})$")
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}?(?=[^0-9]|[0-9]{7})", 0)
-    rest = F.substring(value, F.length(country) + 1, F.length(value))
     return (
         F.when(is_a(EMAIL), F.concat(permuted_text(local, key), F.lit("@"), domain))
         .when(is_a(ADDRESS), F.array_join(permuted(F.split(value, r"\."), key, moved_byte), "."))
         .when(is_a(DATE), date_pseudonym(value, key))
-        .when(value.startswith("+"), F.concat(country, permuted_text(rest, key)))
+        .when(value.startswith("+"), phone_pseudonym(value, key))
         .otherwise(card_pseudonym(value, key))
     )
 

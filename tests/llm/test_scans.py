@@ -87,6 +87,11 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert out[2].text == f"again {new[1]}; 4111111111111112 and 2024-02-30 stay"
     assert spark.range(1).select(luhn_sum(F.lit(new[1].replace(" ", ""))) % 10).first()[0] == 0
     assert [(out[i].text, out[i].n_replaced) for i in (3, 4, 5)] == [(None, 0), ("", 0), ("plain text 123", 0)]
+    # One number in several notations stays one number.
+    same = ["4111111111111111", "4111-1111-1111-1111", card, "+49 151 2345678", "+491512345678", "+49 (151) 234-5678"]
+    found = replace_personal_data(spark.createDataFrame(list(enumerate(same)), "doc_id long, text string"), "k").orderBy("doc_id").collect()
+    assert [re.sub("[0-9]", "0", r.text) for r in found] == [re.sub("[0-9]", "0", t) for t in same]
+    assert len({re.sub("[^0-9]", "", r.text) for r in found}) == 2 and not {r.text for r in found} & set(same)
     cards = spark.range(2000).select("id", F.format_string("+49 %06d", "id").alias("text"))
     assert replace_personal_data(cards, "k").select("text").distinct().count() == 2000
 
