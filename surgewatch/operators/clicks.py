@@ -69,3 +69,24 @@ def click_histogram(events: DataFrame, cutoff: float, by=("query", "url")) -> Da
         F.sum(F.when(current, F.col("weight")).otherwise(F.lit(0))).cast("long").alias("cur_clicks"),
         F.count_distinct(F.when(current, F.col("uid"))).alias("n_users"),
     )
+
+
+def with_earlier_clicks(histogram: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The histogram with clicks of earlier logs (query, url, clicks) added to
+    its history clicks. Pairs that only those logs have get rows of their own."""
+    if earlier is None:
+        return histogram
+    zero = F.lit(0).cast("long")
+    old = earlier.select("query", "url", F.col("clicks").cast("long").alias("hist_clicks"), zero.alias("cur_clicks"), zero.alias("n_users"))
+    sums = [F.sum(c).cast("long").alias(c) for c in ("hist_clicks", "cur_clicks", "n_users")]
+    return histogram.unionByName(old).groupBy("query", "url").agg(*sums)
+
+
+def split_by_account(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Clicks per (query, url): all_clicks, and clean_clicks without those of
+    the given accounts (uid, each once)."""
+    marked = events.join(accounts.select("uid", F.lit(True).alias("_out")), "uid", "left")
+    return marked.groupBy("query", "url").agg(
+        F.sum("weight").cast("long").alias("all_clicks"),
+        F.sum(F.when(F.col("_out"), 0).otherwise(F.col("weight"))).cast("long").alias("clean_clicks"),
+    )

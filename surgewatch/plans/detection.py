@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.functions.columns import join_on
-from surgewatch.operators.clicks import click_events, click_histogram
+from surgewatch.operators.clicks import click_events, click_histogram, with_earlier_clicks
 from surgewatch.operators.groups import (
     classify_groups,
     group_cells,
@@ -135,6 +135,7 @@ def run_detection(
     until: str | None = None,
     stop_after: str | None = None,
     max_task_cells: int = DEFAULT_MAX_TASK_CELLS,
+    history: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Run (or resume) detection over `log` and return every stage output.
 
@@ -145,11 +146,14 @@ def run_detection(
     until      compute stages up to and including this one only
     stop_after raise StopRequested after this stage was written (tests a
                stopped run)
+    history    clicks of earlier logs (query, url, clicks), added to the
+               history period, so that those logs need no scan
     """
     store = StageStore(spark, out_dir)
     if not resume:
         store.back_up()
-    files = hashlib.sha256("\n".join(sorted(log.inputFiles())).encode()).hexdigest()
+    inputs = [*store.file_states(log), *(store.file_states(history) if history is not None else [])]
+    files = hashlib.sha256("\n".join(inputs).encode()).hexdigest()
     store.start_run({"params": asdict(params), "files": files, "max_task_cells": max_task_cells})
     out: dict[str, DataFrame] = {}
 
@@ -169,7 +173,7 @@ def run_detection(
     stage("rejected", lambda: malformed_requests(log))
     if finished("rejected"):
         return out
-    hist = stage("histogram", lambda: click_histogram(events, cutoff))
+    hist = stage("histogram", lambda: with_earlier_clicks(click_histogram(events, cutoff), history))
     if finished("histogram"):
         return out
     pairs = stage("pairs", lambda: compute_pairs(hist, params))

@@ -96,6 +96,28 @@ class StageStore:
             return self.read(name)
         return self.write(name, compute(), partition_by)
 
+    def text_stage(self, name: str, lines: DataFrame) -> str:
+        """Write a single text column as text files, unless that is done
+        already, and return their folder."""
+        path = self.path(name)
+        if not self.done(name):
+            tmp = f"{self.root}/_incomplete/{name}-{uuid.uuid4().hex[:12]}"
+            lines.write.mode("errorifexists").text(tmp)
+            self.commit(tmp, path)
+        return path
+
+    def file_states(self, df: DataFrame) -> list[str]:
+        """Path, size and modification time of each file that `df` reads, so
+        that a file overwritten in place counts as another one."""
+        uri = self.spark.sparkContext._jvm.java.net.URI
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        states = []
+        for file in sorted(df.inputFiles()):
+            path = self._Path(uri(file))
+            state = path.getFileSystem(conf).getFileStatus(path)
+            states.append(f"{file} {state.getLen()} {state.getModificationTime()}")
+        return states
+
     def start_run(self, inputs: dict) -> None:
         """Begin or resume the run that `inputs` describe. A folder that holds
         stages of any other run is moved aside first."""
