@@ -57,6 +57,19 @@ def term_shares(text: bytes | None) -> np.ndarray:
     return np.sqrt(out)
 
 
+#: A term of a text with its share.
+PRESENT = np.dtype([("term", np.int32), ("share", np.float32)])
+
+
+def present_terms(text: bytes | None) -> bytes:
+    """The terms that a text has, as an array of PRESENT."""
+    shares = term_shares(text)
+    found = np.zeros(np.count_nonzero(shares), PRESENT)
+    found["term"] = np.flatnonzero(shares)
+    found["share"] = shares[found["term"]]
+    return found.tobytes()
+
+
 @dataclass
 class LatentVotes:
     """Labelled documents in the latent space; small enough to broadcast."""
@@ -67,13 +80,23 @@ class LatentVotes:
     labels: np.ndarray
 
     @classmethod
-    def fit(cls, terms: np.ndarray, labels: np.ndarray) -> LatentVotes:
-        mean = terms.mean(0)
-        centred = terms - mean
+    def fit(cls, terms: list[bytes], labels: np.ndarray) -> LatentVotes:
+        """Learn from terms as `present_terms` gives them. Terms that no labelled
+        text has carry no weight and take no memory."""
+        found = [np.frombuffer(t, PRESENT) for t in terms]
+        used = np.unique(np.concatenate([f["term"] for f in found]))
+        centred = np.zeros((len(found), len(used)), np.float32)
+        for row, f in zip(centred, found, strict=True):
+            row[np.searchsorted(used, f["term"])] = f["share"]
+        mean = centred.mean(0)
+        centred -= mean
         spread = centred.std(0) + 0.01
-        values, axes = np.linalg.eigh((centred / spread).T @ (centred / spread))
+        values, axes = np.linalg.eigh((centred.T @ centred) / np.outer(spread, spread))
         axes = (axes[:, np.argsort(-values)[:DIMENSIONS]] / spread[:, None]).astype(np.float32)
-        return cls(mean, axes, unit(centred @ axes), labels.astype(np.float32))
+        vectors = unit(centred @ axes)
+        whole = np.zeros(TERMS, np.float32), np.zeros((TERMS, axes.shape[1]), np.float32)
+        whole[0][used], whole[1][used] = mean, axes
+        return cls(*whole, vectors, labels.astype(np.float32))
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """Share of label 1 among the votes of each row's nearest neighbours."""
@@ -98,14 +121,14 @@ def fit_votes(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELL
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
 
     def shares(texts: pa.Array) -> pa.Array:
-        return pa.array([term_shares(t.as_py()).tobytes() for t in texts.cast(pa.binary())], pa.binary())
+        return pa.array([present_terms(t.as_py()) for t in texts.cast(pa.binary())], pa.binary())
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = texts.select("doc_id", "label", F.arrow_udf(shares, "binary")("text").alias("terms")).collect()
     if not rows:
         return None
     rows.sort(key=lambda r: r.doc_id)
-    return LatentVotes.fit(np.stack([np.frombuffer(r.terms, np.float32) for r in rows]), np.array([r.label for r in rows]))
+    return LatentVotes.fit([bytes(r.terms) for r in rows], np.array([r.label for r in rows]))
 
 
 def score_quality(docs: DataFrame, model: LatentVotes | None) -> DataFrame:
