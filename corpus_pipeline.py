@@ -65,7 +65,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     mixed = mix_sources(rows.select("row", "doc.doc_id", "doc.source", word_count("doc.text").alias("size")))
     begun = F.filter("reads", lambda r: (r["first_word"] == 0) & (r["pass"] < F.round(F.col("taken") / F.col("size"))))
     starts = mixed.select("row", F.transform(begun, lambda r: r["turn"]).alias("turns")).filter("size(turns) > 0")
-    copies = rows.join(starts, "row").select(DOC, F.explode("turns").alias("turn"))
+    # Both sides grow with the documents, so neither is ever broadcast.
+    copies = rows.join(starts.hint("merge"), "row").select(DOC, F.explode("turns").alias("turn"))
     return unpacked(copies, turn=F.col("turn"))
 
 
