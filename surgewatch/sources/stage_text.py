@@ -7,8 +7,10 @@ Three layouts:
     keyed_text  a key, a tab, then plain text
 
 A null URL (the no-click bucket) is written as 0, the key the search engine
-logs use for it, and read back as null. JSON is written with null fields
-kept, so every column round-trips.
+logs use for it, and read back as null; a URL whose text is 0 gets a backslash in
+front. Keys and plain texts have their line breaks, tabs and backslashes written
+as \\n, \\r, \\t and \\\\, so a record is always one line. JSON is written with null
+fields kept, so every column round-trips.
 """
 
 from __future__ import annotations
@@ -20,18 +22,47 @@ from pyspark.sql import types as T
 _JSON_OPTS = {"ignoreNullFields": "false"}
 
 
-def _url_zero(dtype: T.DataType) -> Column:
-    return F.lit(0).cast(dtype)
+#: Characters that end a line or a key, and how they are written.
+ESCAPES = {"\n": "\\n", "\r": "\\r", "\t": "\\t"}
+
+
+def one_line(text: Column) -> Column:
+    text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for sign, written in ESCAPES.items():
+        text = F.replace(text, F.lit(sign), F.lit(written))
+    return text
+
+
+def as_it_was(line: Column) -> Column:
+    """The inverse of `one_line`: between doubled backslashes, single ones mark
+    the other characters."""
+
+    def plain(part: Column) -> Column:
+        for sign, written in ESCAPES.items():
+            part = F.replace(part, F.lit(written), F.lit(sign))
+        return part
+
+    return F.array_join(F.transform(F.split(line, r"\\\\"), plain), "\\")
+
+
+def _url_written(url: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        url = F.when(url.rlike(r"^\\*0$"), F.concat(F.lit("\\"), url)).otherwise(url)
+    return F.coalesce(url, F.lit(0).cast(dtype))
+
+
+def _url_read(url: Column, dtype: T.DataType) -> Column:
+    read = F.when(url != F.lit(0).cast(dtype), url)
+    if isinstance(dtype, T.StringType):
+        return F.when(url.rlike(r"^\\+0$"), F.substring(url, F.lit(2), F.length(url))).otherwise(read)
+    return read
 
 
 def _struct_mapper(names, url_type, encode: bool):
-    def url_of(s):
-        if encode:
-            return F.coalesce(s["url"], _url_zero(url_type))
-        return F.when(s["url"] != _url_zero(url_type), s["url"])
+    change = _url_written if encode else _url_read
 
     def mapper(s):
-        return F.struct(*[(url_of(s) if n == "url" else s[n]).alias(n) for n in names])
+        return F.struct(*[(change(s[n], url_type) if n == "url" else s[n]).alias(n) for n in names])
 
     return mapper
 
@@ -41,7 +72,7 @@ def encode_urls(df: DataFrame) -> DataFrame:
     out = df
     for f in df.schema.fields:
         if f.name == "url":
-            out = out.withColumn("url", F.coalesce(F.col("url"), _url_zero(f.dataType)))
+            out = out.withColumn("url", _url_written(F.col("url"), f.dataType))
         elif isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType):
             names = f.dataType.elementType.names
             if "url" in names:
@@ -55,7 +86,7 @@ def decode_urls(df: DataFrame) -> DataFrame:
     out = df
     for f in df.schema.fields:
         if f.name == "url":
-            out = out.withColumn("url", F.when(F.col("url") != _url_zero(f.dataType), F.col("url")))
+            out = out.withColumn("url", _url_read(F.col("url"), f.dataType))
         elif isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType):
             names = f.dataType.elementType.names
             if "url" in names:
@@ -74,10 +105,10 @@ def to_lines(df: DataFrame, layout: str, key: str | None = None) -> DataFrame:
         body = F.to_json(F.struct(*rest), _JSON_OPTS)
     elif layout == "keyed_text":
         (text,) = rest
-        body = F.col(text).cast("string")
+        body = one_line(F.col(text).cast("string"))
     else:
         raise ValueError(f"unknown layout {layout}")
-    return enc.select(F.concat_ws("\t", F.col(key).cast("string"), body).alias("value"))
+    return enc.select(F.concat_ws("\t", one_line(F.col(key).cast("string")), body).alias("value"))
 
 
 def from_lines(lines: DataFrame, layout: str, schema: T.StructType, key: str | None = None) -> DataFrame:
@@ -90,11 +121,11 @@ def from_lines(lines: DataFrame, layout: str, schema: T.StructType, key: str | N
     rest = [f for f in schema.fields if f.name != key]
     if layout == "keyed_json":
         body = F.from_json(parts.getItem(1), T.StructType(rest), _JSON_OPTS)
-        parsed = lines.select(parts.getItem(0).cast(key_type).alias(key), body.alias("r")).select(key, "r.*")
+        parsed = lines.select(as_it_was(parts.getItem(0)).cast(key_type).alias(key), body.alias("r")).select(key, "r.*")
     else:
         (text,) = rest
         parsed = lines.select(
-            parts.getItem(0).cast(key_type).alias(key), parts.getItem(1).cast(text.dataType).alias(text.name)
+            as_it_was(parts.getItem(0)).cast(key_type).alias(key), as_it_was(parts.getItem(1)).cast(text.dataType).alias(text.name)
         )
     return decode_urls(parsed.select(*schema.names))
 
