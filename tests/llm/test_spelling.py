@@ -42,4 +42,4 @@ def test_words_of_documents(spark):
     assert {w: n for w, n in plain.items() if n > 1} == {w: n for w, n in found.items() if w.isascii()}
     empty = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert document_variants(empty).count() == document_variants(empty.limit(0)).count() == 0
-    assert document_variants(spark.createDataFrame(rows, DOCUMENTS)).count() == len([n for n in found.values()]) - 2
+    assert document_variants(spark.createDataFrame(rows, DOCUMENTS)).count() == len(found) - 2  # without the two words of document 50
