@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surgewatch.operators.evidence import account_evidence
+from surgewatch.operators.neighbours import accounts_like_flagged
 from surgewatch.params import DetectionParams
 from surgewatch.plans import review_jobs as R
 from surgewatch.plans.detection import run_detection
@@ -136,3 +137,53 @@ def test_overwritten_log_starts_a_new_run(spark, data_root, tmp_path):
     (tmp_path / "log" / f".{file.name}.crc").unlink()  # the checksum of the content that is replaced
     file.write_bytes(new.read_bytes())
     assert count() < before
+
+
+def alike_by_comparing_all(sets: dict, bots: set, percent: int = 80) -> dict:
+    sets = {uid: queries for uid, queries in sets.items() if len(queries) >= 3}
+    expected = {}
+    for uid, own in sets.items():
+        near = [(-len(own & sets[b]) / len(own | sets[b]), b) for b in bots & sets.keys() if 100 * len(own & sets[b]) >= percent * len(own | sets[b])]
+        if near and uid not in bots:
+            expected[uid] = (len(own), len(near), -min(near)[0], min(near)[1])
+    return expected
+
+
+def test_missed_accounts(spark, run):
+    tables, out_dir, flagged, requests = run
+    sets = defaultdict(set)
+    for r in requests:
+        if r.source == "current" and r.time >= CUTOFF:
+            sets[r.uid].add(r.query)
+    found = {r.uid: tuple(r)[1:] for r in R.find_missed_accounts(spark, tables, out_dir=out_dir).collect()}
+    assert found and found == alike_by_comparing_all(sets, {r.uid for r in flagged})
+
+
+def test_accounts_at_the_least_similarity(spark):
+    sets = {"bot": "abcd", "twin": "abcd", "four of five": "abcde", "three of five": "abcef", "two": "ab", "part": "abc", "far": "xyz", "long": "abcdefghij", "bot2": "abcdefgh"}
+    rows = [(uid, q) for uid, queries in sets.items() for q in queries * 2]
+    bots = ["bot", "bot2", "bot2", "without requests"]
+    out = accounts_like_flagged(spark.createDataFrame(rows, "uid string, query string"), spark.createDataFrame([(b,) for b in bots], "uid string"))
+    found = {r.uid: tuple(r)[1:] for r in out.collect()}
+    assert found == alike_by_comparing_all({u: set(q) for u, q in sets.items()}, set(bots))
+    assert found.keys() == {"twin", "four of five", "long"}
+
+
+def test_settings_equal_runs_of_their_own(spark, run, tmp_path):
+    tables, _, flagged, _ = run
+    latest = {}
+    for r in spark.read.parquet(f"{tables}/market_reviews.parquet").collect():
+        latest[r.user_id] = max(latest.get(r.user_id, (r.reviewed_at, r.review_id, r.verdict)), (r.reviewed_at, r.review_id, r.verdict))
+    verdicts = {uid: v for uid, (_, _, v) in latest.items()}
+    table = {(r.min_users, r.min_focusness, r.min_variance): r for r in R.tune_detection_run(spark, tables, out_dir=str(tmp_path / "all")).collect()}
+    assert len(table) == 18
+    other = DetectionParams(min_users=300, min_focusness=0.7, min_variance=0.7)
+    log = spark.read.parquet(f"{tables}/market_log.parquet")
+    alone = run_detection(spark, log, str(tmp_path / "one"), other)["flagged"].collect()
+    for key, rows in (((1000, 0.9, 0.6), flagged), ((300, 0.7, 0.7), alone)):
+        bots = {r.uid for r in rows}
+        said = Counter(verdicts.get(u) for u in bots)
+        row = table[key]
+        assert (row.n_groups, row.n_flagged, row.n_bots, row.n_humans) == (len(of_groups(rows)), len(bots), said["bot"], said["human"])
+        assert row.precision == pytest.approx(said["bot"] / (said["bot"] + said["human"]))
+        assert row.recall == pytest.approx(said["bot"] / sum(v == "bot" for v in verdicts.values()))
