@@ -30,3 +30,15 @@ def components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("vertex").agg(F.min("label").alias("lowest"))
         hung = large.join(lowest, "vertex").filter("label != lowest").select(F.col("label").alias("vertex"), F.col("lowest").alias("label"))
         edges = stored(hung.unionByName(lowest.withColumnRenamed("lowest", "label")).distinct(), "small-star")
+
+
+def with_further_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """`labels`, a result of `components`, once `links` (a, b) are added.
+
+    Only the labels that these links join are followed, so a few late links
+    don't cost another pass over all earlier ones."""
+    for end in ("a", "b"):
+        links = links.join(labels.toDF(end, "label"), end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+    moved = components(links).toDF("label", "lowest")
+    every = labels.unionByName(moved.select(F.col("label").alias("vertex"), "label"))
+    return every.join(moved, "label", "left").select("vertex", F.coalesce("lowest", "label").alias("label"))

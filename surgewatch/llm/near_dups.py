@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm.components import components
+from surgewatch.llm.components import components, with_further_links
 from surgewatch.llm.runs import MIX, WordHashes, distinct, run_hashes, slices
 from surgewatch.llm.tables import read_columns, stored
 
@@ -249,7 +249,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labelled = stored(labelled.join(apart.filter("apart > 0"), "node"), "apart")
     pairs = stored(alike_in_nodes(labelled, docs).join(compared, ["a", "b"], "left_anti"), "pairs")
     if not pairs.isEmpty():
-        labels = components(links.unionByName(confirmed(pairs, docs)))
+        labels = with_further_links(labels, confirmed(pairs, docs))
     owner = first.select("same", F.col("doc_id").alias("vertex")).join(labels, "vertex", "left")
     owner = owner.select("same", F.coalesce("label", "vertex").alias("component_id"))
     out = known.select("doc_id", "n_shingles", "same").join(owner, "same", "left")
