@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _fact_array(result: Column) -> Column:
     clicked = F.filter(result, lambda r: r["clicks"].isNotNull())
     no_click = F.array(
-        F.struct(F.lit(None).cast(T.StringType()).alias("url"), F.lit(1).cast("long").alias("weight"))
+        F.struct(F.lit(None).alias("url"), F.lit(1).cast("long").alias("weight"))
     )
     per_result = F.transform(
         clicked,

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surgewatch.operators.evidence import account_evidence
+from surgewatch.operators.keys import assign_keys, keyed_log
 from surgewatch.operators.neighbours import accounts_like_flagged
 from surgewatch.params import DetectionParams
 from surgewatch.plans import review_jobs as R
@@ -187,3 +188,28 @@ def test_settings_equal_runs_of_their_own(spark, run, tmp_path):
         assert (row.n_groups, row.n_flagged, row.n_bots, row.n_humans) == (len(of_groups(rows)), len(bots), said["bot"], said["human"])
         assert row.precision == pytest.approx(said["bot"] / (said["bot"] + said["human"]))
         assert row.recall == pytest.approx(said["bot"] / sum(v == "bot" for v in verdicts.values()))
+
+
+def test_run_on_keys_flags_the_same_groups(spark, run, tmp_path):
+    tables, _, flagged, _ = run
+    groups = of_groups(flagged)
+    expected = {(r.query, r.url): (r.kind, pytest.approx(r.score), len(groups[r.query, r.url])) for r in flagged}
+    found = R.detect_bots_on_keys(spark, tables, out_dir=str(tmp_path / "keyed")).collect()
+    assert {(r.query, r.url): (r.kind, r.score, r.n_flagged) for r in found} == expected and len(found) == len(expected)
+    assert all((r.url_key == 0) == (r.url is None) for r in found)
+    stages = spark.read.parquet(str(tmp_path / "keyed/run/flagged"))
+    assert {stages.schema[c].dataType.simpleString() for c in ("query", "url", "uid")} == {"bigint"}
+
+
+def test_repaired_keys_reach_the_log(spark):
+    log = spark.createDataFrame([("q", ("a", 1), [("x", ["c"]), (None, None)]), ("r", ("b", None), []), (None, None, None)],
+                                "query string, user struct<id: string, created: long>, result array<struct<url: string, clicks: array<string>>>")
+    texts = [("query", "q"), ("query", "r"), ("user", "a"), ("user", "b"), ("url", "x")]
+    keys = assign_keys(spark.createDataFrame(texts, "kind string, text string"))
+    # As if "q" and "x" had collided with other texts.
+    keys = keys.withColumn("key", F.when(F.col("text") == "q", 7).when(F.col("text") == "x", 8).otherwise(F.col("key")))
+    first, second, third = keyed_log(log, keys).collect()
+    known = {(r.kind, r.text): r.key for r in keys.collect()}
+    assert (first.query, first.user.id, first.result[0].url, first.result[1].url) == (7, known["user", "a"], 8, None)
+    assert (second.query, second.user.id, second.result) == (known["query", "r"], known["user", "b"], [])
+    assert tuple(third) == (None, None, None)
