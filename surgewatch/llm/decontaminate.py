@@ -9,8 +9,7 @@ window is hit.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from itertools import repeat
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm.runs import slices
+from surgewatch.llm.runs import WordHashes, run_hashes, slices
 from surgewatch.llm.tables import DOC, packed, read_columns, stored, unpacked
 
 WINDOW = 10
-MAX_INDEX_BYTES = 64 << 20  # benchmark text in one broadcast index
+MAX_INDEX_BYTES = 16 << 20  # benchmark text in one broadcast index, which takes up to 110 MB
 FOUND = "struct<n_words: bigint, hits: array<struct<first: bigint, last: bigint>>, items: array<string>>"
 
 RUN = pa.struct([("first", pa.int64()), ("last", pa.int64())])
@@ -39,50 +38,62 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 class WindowIndex:
-    """Hash set of benchmark windows, with the words of each to verify a hit.
+    """Benchmark windows in sorted arrays, to look up by hash.
 
-    Benchmark words are numbered from 1; a document word that no item has is 0,
-    so most of a text is ruled out before any hashing."""
+    Every hit is compared with the words of its item. An index takes up to
+    seven times the size of its text."""
 
     def __init__(self, items: list[tuple[str, bytes]], window: int = WINDOW):
-        self.number: dict[bytes, int] = {}
-        self.owners: dict[tuple[int, ...], set[str]] = defaultdict(set)
-        for item, text in items:
-            ids = tuple(self.number.setdefault(w, len(self.number) + 1) for w in words_of(text))
-            length = min(window, len(ids))
-            for i in range(len(ids) - length + 1 if ids else 0):
-                self.owners[ids[i : i + length]].add(item)
-        self.seen = {}
-        for length in sorted({len(w) for w in self.owners}):
-            ids = np.array([w for w in self.owners if len(w) == length], np.uint64)
-            self.seen[length] = np.zeros(1 << (32 * len(ids)).bit_length(), bool)
-            self.seen[length][self.slots(ids.T, length)] = True
-
-    def slots(self, words: Iterable[np.ndarray], length: int) -> np.ndarray:
-        """Hash slot of each window, given the first words of all windows, then
-        the second words, ..."""
-        total = np.uint64(0)
-        for ids in words:
-            total = (total + ids) * np.uint64(0x9E3779B97F4A7C15)
-            total ^= total >> np.uint64(31)
-        return total & np.uint64(len(self.seen[length]) - 1)
-
-    def find(self, text: bytes | None) -> tuple[int, list[tuple[int, int]], list[str]]:
+        known, texts, size = WordHashes(), [], 0
+        entries = defaultdict(list)  # by window length: hashes, places in the text, items
+        for item, (_, text) in enumerate(items):
+            words = words_of(text)
+            if not words:
+                continue
+            ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+            length = min(window, len(words))
+            hashes, first = np.unique(run_hashes(known.of(words), length), return_index=True)
+            starts = size + np.concatenate([[0], ends[:-1]])[first]
+            entries[length].append((hashes, starts.astype(np.uint32), np.full(len(first), item, np.uint32)))
+            texts.append(b" ".join(words) + b" ")
+            size += len(texts[-1])
+        self.names = [name for name, _ in items]
+        self.text = b"".join(texts)
+        self.windows = {}
+        for length, parts in sorted(entries.items()):
+            hashes, starts, owners = map(np.concatenate, zip(*parts, strict=True))
+            order = np.argsort(hashes, kind="stable")
+            # Most other windows are ruled out by a few bits of their hash.
+            seen = np.zeros(8 << len(hashes).bit_length(), bool)
+            seen[hashes & np.uint64(len(seen) - 1)] = True
+            self.windows[length] = seen, hashes[order], starts[order], owners[order]
+
+    def items_with(self, words: list[bytes], code: np.uint64) -> set[str]:
+        """Items that hold the window `words`, whose hash is `code`."""
+        _, hashes, starts, owners = self.windows[len(words)]
+        own = b" ".join(words) + b" "
+        same = slice(np.searchsorted(hashes, code), np.searchsorted(hashes, code, "right"))
+        return {self.names[i] for at, i in zip(starts[same].tolist(), owners[same].tolist(), strict=True) if self.text.startswith(own, at)}
+
+    def find(self, text: bytes | None, known: WordHashes) -> tuple[int, list[tuple[int, int]], list[str]]:
         """Number of words, hit runs of words (first, last) and items found."""
         words = words_of(text)
-        ids = np.fromiter(map(self.number.get, words, repeat(0)), np.uint64, len(words))
-        unknown = np.concatenate([[0], np.cumsum(ids == 0)])
+        codes = known.of(words)
         starts, items = [], set()
-        for length, seen in self.seen.items():
-            if length > len(ids):
-                continue
-            at = np.flatnonzero(unknown[length:] == unknown[:-length])
-            at = at[seen[self.slots((ids[at + j] for j in range(length)), length)]]
+        for length, (seen, hashes, _, _) in self.windows.items():
+            if length > len(words):
+                break
+            runs = run_hashes(codes, length)
+            at = np.flatnonzero(seen[runs & np.uint64(len(seen) - 1)])
+            at = at[hashes[np.minimum(np.searchsorted(hashes, runs[at]), len(hashes) - 1)] == runs[at]]
+            met: dict[tuple[bytes, ...], set[str]] = {}  # a long text may repeat a window
             for i in at.tolist():
-                owners = self.owners.get(tuple(ids[i : i + length].tolist()))
-                if owners:
+                own = tuple(words[i : i + length])
+                if own not in met:
+                    met[own] = self.items_with(words[i : i + length], runs[i])
+                    items |= met[own]
+                if met[own]:
                     starts.append((i, i + length - 1))
-                    items |= owners
         return len(words), merged(starts), sorted(items)
 
 
@@ -97,15 +108,15 @@ def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def searcher(index: Broadcast, window: int) -> Callable[..., Column]:
+def searcher(index: Broadcast) -> Callable[..., Column]:
     """Column function of (text, earlier result) that adds what `index` finds."""
 
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known = WindowIndex(index.value, window)
+        known = WordHashes()
         for texts, earlier in slices(batches):
             rows = []
             for text, was in zip(texts.cast(pa.binary()), earlier.to_pylist(), strict=True):
-                n, hits, names = known.find(text.as_py())
+                n, hits, names = index.value.find(text.as_py(), known)
                 if was:
                     hits = merged(hits + [(h["first"], h["last"]) for h in was["hits"]])
                     names = sorted({*names, *was["items"]})
@@ -130,9 +141,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     found = packed(docs).withColumn("old", F.lit(None).cast(FOUND))
     for part in range(parts):
         own = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
-        index = docs.sparkSession.sparkContext.broadcast([(r.item, bytes(r.text)) for r in own])
-
-        found = found.withColumn("old", searcher(index, window)(F.col(DOC)["text"], "old"))
+        index = docs.sparkSession.sparkContext.broadcast(WindowIndex([(r.item, bytes(r.text)) for r in own], window))
+        found = found.withColumn("old", searcher(index)(F.col(DOC)["text"], "old"))
         if part < parts - 1:
             found = stored(found, "benchmark-hits")
     return unpacked(found, n_words=F.col("old.n_words"), hits=F.col("old.hits"), items=F.col("old.items"))
