@@ -1,10 +1,10 @@
 """Quality scores by nearest-neighbour voting in a latent semantic space.
 
-Terms describe how a text is written: which kinds of characters follow each
-other, how long its words are and how often they repeat. A truncated singular
-value decomposition of labelled texts gives the latent space; every document is
-then compared with all labelled ones by cosine, and the nearest vote with their
-similarity as weight.
+Terms are the words of a text, the rarer in the corpus the heavier, and how it is
+written: which kinds of characters follow each other, how long its words are and
+how often they repeat. A truncated singular value decomposition of labelled texts
+gives the latent space; every document is then compared with all labelled ones by
+cosine, and the nearest vote with their similarity as weight.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm.runs import slices
+from surgewatch.llm.runs import WordHashes, slices
 from surgewatch.llm.tables import read_columns
 
 MAX_LABELLED = 6000  # labelled documents in the model
@@ -34,12 +34,19 @@ _, KIND = np.unique(KIND, return_inverse=True)
 KINDS = int(KIND.max()) + 1
 LENGTHS = 24  # longer words count as this long
 REPEATS = 6  # seen 1, 2, 3-4, 5-8, 9-16, more times
-TERMS = KINDS * KINDS + LENGTHS + REPEATS + 3
+STYLE = KINDS * KINDS + LENGTHS + REPEATS + 3  # terms for how a text is written
+WORDS = 4096  # terms for words, which share them by hash
+TERMS = STYLE + WORDS
 
 
-def term_shares(text: bytes | None) -> np.ndarray:
-    """Square roots of the shares of each term in the text, in three parts of
-    equal weight: pairs of characters, lengths of words, repetition of words."""
+def word_terms(text: bytes | None, known: WordHashes) -> np.ndarray:
+    """The term of each word, with A-Z in lower case."""
+    return (known.of(text.lower().split() if text else []) % np.uint64(WORDS)).astype(np.int64)
+
+
+def term_shares(text: bytes | None, known: WordHashes) -> np.ndarray:
+    """Square roots of the shares of each term in the text, in four parts: pairs
+    of characters, lengths of words, repetition of words, and the words."""
     out = np.zeros(TERMS, np.float32)
     if not text or not (words := text.split()):
         return out
@@ -53,7 +60,8 @@ def term_shares(text: bytes | None) -> np.ndarray:
     ids = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, n)
     times = np.minimum(np.ceil(np.log2(np.bincount(ids))).astype(np.int64), REPEATS - 1)
     again = [np.count_nonzero(ids[d:] == ids[:-d]) / n for d in (1, 2)]
-    out[KINDS * KINDS + LENGTHS :] = [*np.bincount(times[ids], minlength=REPEATS) / n, *again, len(number) / n]
+    out[KINDS * KINDS + LENGTHS : STYLE] = [*np.bincount(times[ids], minlength=REPEATS) / n, *again, len(number) / n]
+    out[STYLE:] = np.bincount(word_terms(text, known), minlength=WORDS) / n
     return np.sqrt(out)
 
 
@@ -61,15 +69,40 @@ def term_shares(text: bytes | None) -> np.ndarray:
 PRESENT = np.dtype([("term", np.int32), ("share", np.float32)])
 
 
-def present_terms(text: bytes | None) -> bytes:
+def present_terms(text: bytes | None, known: WordHashes) -> bytes:
     """The terms that a text has, as an array of PRESENT."""
-    shares = term_shares(text)
+    shares = term_shares(text, known)
     found = np.zeros(np.count_nonzero(shares), PRESENT)
     found["term"] = np.flatnonzero(shares)
     found["share"] = shares[found["term"]]
     return found.tobytes()
 
 
+def word_weights(docs: DataFrame) -> np.ndarray:
+    """Weight of each word term: the logarithm of how few of all documents have it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, total = WordHashes(), np.zeros(WORDS + 1, np.int64)
+        for batch in batches:
+            total[WORDS] += len(batch)
+            for text in batch.column(0).cast(pa.binary()):
+                total[:WORDS] += np.bincount(word_terms(text.as_py(), known), minlength=WORDS) > 0
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(WORDS + 1)), pa.array(total)], ["term", "n"])
+
+    counts = np.zeros(WORDS + 1)
+    for row in docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
+        counts[row.term] = row.n
+    return np.log((counts[WORDS] + 1) / (counts[:WORDS] + 1)).astype(np.float32)
+
+
+def leading_axes(rows: np.ndarray, count: int) -> np.ndarray:
+    """Leading right singular vectors, as columns, by subspace iteration."""
+    basis = np.random.default_rng(7).standard_normal((rows.shape[1], count + 16)).astype(np.float32)
+    for _ in range(12):
+        basis, _ = np.linalg.qr(rows.T @ (rows @ basis))
+    return basis @ np.linalg.svd(rows @ basis, full_matrices=False)[2][:count].T
+
+
 @dataclass
 class LatentVotes:
     """Labelled documents in the latent space; small enough to broadcast."""
@@ -80,9 +113,9 @@ class LatentVotes:
     labels: np.ndarray
 
     @classmethod
-    def fit(cls, terms: list[bytes], labels: np.ndarray) -> LatentVotes:
-        """Learn from terms as `present_terms` gives them. Terms that no labelled
-        text has carry no weight and take no memory."""
+    def fit(cls, terms: list[bytes], labels: np.ndarray, weights: np.ndarray) -> LatentVotes:
+        """Learn from terms as `present_terms` gives them and the weights of word
+        terms. Terms that no labelled text has carry no weight and take no memory."""
         found = [np.frombuffer(t, PRESENT) for t in terms]
         used = np.unique(np.concatenate([f["term"] for f in found]))
         centred = np.zeros((len(found), len(used)), np.float32)
@@ -90,10 +123,16 @@ class LatentVotes:
             row[np.searchsorted(used, f["term"])] = f["share"]
         mean = centred.mean(0)
         centred -= mean
-        spread = centred.std(0) + 0.01
-        values, axes = np.linalg.eigh((centred.T @ centred) / np.outer(spread, spread))
-        axes = (axes[:, np.argsort(-values)[:DIMENSIONS]] / spread[:, None]).astype(np.float32)
+        spread, words = centred.std(0), used >= STYLE
+        scale = 1 / (spread + 0.01)
+        scale[words] = weights[used[words] - STYLE]
+        size = np.linalg.norm((spread * scale)[words])
+        if size > 0:  # words vary as much as all other terms do
+            scale[words] *= np.linalg.norm((spread * scale)[~words]) / size
+        centred *= scale
+        axes = leading_axes(centred, DIMENSIONS)
         vectors = unit(centred @ axes)
+        axes *= scale[:, None]
         whole = np.zeros(TERMS, np.float32), np.zeros((TERMS, axes.shape[1]), np.float32)
         whole[0][used], whole[1][used] = mean, axes
         return cls(*whole, vectors, labels.astype(np.float32))
@@ -120,15 +159,17 @@ def fit_votes(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELL
     known = labels.filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
 
-    def shares(texts: pa.Array) -> pa.Array:
-        return pa.array([present_terms(t.as_py()) for t in texts.cast(pa.binary())], pa.binary())
+    def shares(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = WordHashes()
+        for texts in batches:
+            yield pa.array([present_terms(t.as_py(), known) for t in texts.cast(pa.binary())], pa.binary())
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = texts.select("doc_id", "label", F.arrow_udf(shares, "binary")("text").alias("terms")).collect()
     if not rows:
         return None
     rows.sort(key=lambda r: r.doc_id)
-    return LatentVotes.fit([bytes(r.terms) for r in rows], np.array([r.label for r in rows]))
+    return LatentVotes.fit([bytes(r.terms) for r in rows], np.array([r.label for r in rows]), word_weights(docs))
 
 
 def score_quality(docs: DataFrame, model: LatentVotes | None) -> DataFrame:
@@ -139,8 +180,9 @@ def score_quality(docs: DataFrame, model: LatentVotes | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = WordHashes()
         for texts in slices(batches):
-            terms = np.stack([term_shares(t.as_py()) for t in texts.cast(pa.binary())])
+            terms = np.stack([term_shares(t.as_py(), known) for t in texts.cast(pa.binary())])
             yield pa.array(shared.value.scores(terms).astype(np.float64))
 
     return docs.withColumn("score", F.arrow_udf(score, "double")("text"))

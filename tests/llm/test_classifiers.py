@@ -17,6 +17,19 @@ def test_quality_of_unseen_texts(spark):
     assert score_quality(rows, fit_votes(rows, rows.limit(0))).first().score == 0.5
 
 
+def test_quality_by_wording_alone(spark):
+    # Made-up texts: half of them draw on a vocabulary of their own, spelt alike.
+    bank = words(3, 400)
+    rows = []
+    for i in range(400):
+        own = np.random.default_rng(i).choice(bank[:200] if i % 3 else [w[::-1] for w in bank[200:]], 80)
+        rows.append((i, " ".join(own), int(i % 3 > 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = fit_votes(docs, docs.filter("doc_id % 2 = 0").select("doc_id", "quality"))
+    unseen = score_quality(docs.filter("doc_id % 2 = 1"), model).collect()
+    assert np.mean([(r.score >= 0.5) == r.quality for r in unseen]) > 0.97
+
+
 def test_toxicity_does_not_blame_groups(spark):
     # Made-up sentences: insults mostly name one group, neutral texts another.
     rows = []
