@@ -12,7 +12,8 @@ from surgewatch.plans.detection import run_detection
 from surgewatch.plans.line_jobs import load_log_lines
 from surgewatch.plans.store import StageStore
 from surgewatch.sources.group_matrices import validate_group_matrices
-from surgewatch.sources.log_lines import parse_lines, read_log_text
+from surgewatch.sources import log_lines
+from surgewatch.sources.log_lines import numbered_copies, parse_lines, read_log_text
 from surgewatch.streaming.tables import ChangelogTable, table_stream
 
 
@@ -61,6 +62,15 @@ def test_line_ids_outlive_new_files(spark, scratch):
     assert len(before) == 10 and before < ids()
 
 
+def test_equal_rows_are_numbered_in_stretches(spark, monkeypatch):
+    monkeypatch.setattr(log_lines, "STRETCH", 10)
+    times = {"": 35, "a": 10, "b": 11, "c": 1, None: 20}
+    rows = spark.createDataFrame([(t,) for t, n in times.items() for _ in range(n)], "line string")
+    found = sorted((str(r.line), r["copy"]) for r in numbered_copies(rows, "line").collect())
+    assert found == sorted((str(t), i) for t, n in times.items() for i in range(1, n + 1))
+    assert numbered_copies(rows.limit(0), "line").count() == 0
+
+
 def test_replayed_batch_keeps_its_rows(spark, scratch):
     table = ChangelogTable(spark, f"{scratch}/alerts", ["k"])
     table.upsert(spark.createDataFrame([(1, "a")], "k long, v string"), 0)
