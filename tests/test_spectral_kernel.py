@@ -52,3 +52,17 @@ def test_sample_groups_through_lanczos(spark, sf001):
     b = {(r.query, r.url, r.row_query): (r.u, r.sigma) for r in leading_loadings(cells, dense_entries=0).collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k][0] - b[k][0]) < 1e-9 and abs(a[k][1] - b[k][1]) < 1e-9 for k in a)
+
+
+def test_large_group_of_alike_users():
+    # Sums over tens of thousands of equal values must stay exact enough to converge.
+    users = np.arange(60_000)
+    some = users[::7]
+    q = np.concatenate([np.tile(np.arange(4), len(users)), 4 + some % 70])
+    u = np.concatenate([np.repeat(users, 4), some])
+    sigma, vec = leading_vector(q, u, 74, len(users))
+    b = np.zeros((74, len(users)))
+    b[q, u] = 1.0
+    values, vectors = np.linalg.eigh(b @ b.T)
+    assert sigma == pytest.approx(np.sqrt(values[-1]), rel=1e-12)
+    assert vec == pytest.approx(np.abs(vectors[:, -1]), abs=1e-11)
