@@ -8,12 +8,14 @@ touches, and equal passages have equal anchors wherever they stand.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgewatch.llm.runs import MIX, distinct, run_hashes, sliding_min
+from surgewatch.llm.runs import MIX, distinct, run_hashes, sliding_min, slices
 from surgewatch.llm.tables import DOC, packed, unpacked
 
 K = 12
@@ -83,8 +85,9 @@ def as_text(anchors: np.ndarray) -> str:
 def add_fingerprints(docs: DataFrame) -> DataFrame:
     """Add `fingerprint`, 16 hex digits an anchor. A null text counts as empty."""
 
-    def of(texts: pa.Array) -> pa.Array:
-        return pa.array([as_text(fingerprint(t or "")) for t in texts.to_pylist()], pa.string())
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in slices(batches):
+            yield pa.array([as_text(fingerprint(t.as_py() or "")) for t in texts], pa.string())
 
     return docs.withColumn("fingerprint", F.arrow_udf(of, "string")("text"))
 
@@ -93,12 +96,14 @@ def compare_fingerprints(docs: DataFrame, text: str, *others: str) -> DataFrame:
     """Add `fingerprints`, those of the column `text` and of the other text
     columns, and `likeness` of each other text to the first, from 0 to 1."""
 
-    def compare(*columns: pa.Array) -> pa.Array:
-        rows = []
-        for texts in zip(*columns, strict=True):
-            first, *rest = (fingerprint(t.as_py() or "") for t in texts)
-            rows.append({"fingerprints": [as_text(f) for f in (first, *rest)], "likeness": [likeness(first, f) for f in rest]})
-        return pa.array(rows, pa.struct([("fingerprints", pa.list_(pa.string())), ("likeness", pa.list_(pa.float64()))]))
+    def compare(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in slices(batches):
+            columns = columns if others else (columns,)
+            rows = []
+            for texts in zip(*columns, strict=True):
+                first, *rest = (fingerprint(t.as_py() or "") for t in texts)
+                rows.append({"fingerprints": [as_text(f) for f in (first, *rest)], "likeness": [likeness(first, f) for f in rest]})
+            yield pa.array(rows, pa.struct([("fingerprints", pa.list_(pa.string())), ("likeness", pa.list_(pa.float64()))]))
 
     found = F.arrow_udf(compare, "struct<fingerprints: array<string>, likeness: array<double>>")
     rows = packed(docs)

@@ -125,6 +125,15 @@ def test_fingerprints_and_likeness(spark):
     assert compare_fingerprints(docs.limit(0), "text", "other").count() == 0
 
 
+def test_fingerprints_of_many_texts_in_one_batch(spark):
+    docs = spark.range(1200, numPartitions=1).selectExpr("id", "concat('text number ', id) AS text", "concat('text number ', id + 1) AS other")
+    found = compare_fingerprints(docs, "text", "other").orderBy("id").collect()
+    assert [r.id for r in found] == list(range(1200))
+    assert all(a.fingerprints[1] == b.fingerprints[0] for a, b in zip(found, found[1:]))
+    alone = compare_fingerprints(docs, "text").orderBy("id").collect()
+    assert [r.fingerprints for r in alone] == [r.fingerprints[:1] for r in found]
+
+
 def test_anchors_match_a_moved_passage():
     passage = " ".join(words(62, 80))
     moved = matches("start " + passage, "another and longer start " + passage)
