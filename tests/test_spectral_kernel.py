@@ -66,3 +66,15 @@ def test_large_group_of_alike_users():
     values, vectors = np.linalg.eigh(b @ b.T)
     assert sigma == pytest.approx(np.sqrt(values[-1]), rel=1e-12)
     assert vec == pytest.approx(np.abs(vectors[:, -1]), abs=1e-11)
+
+
+@pytest.mark.parametrize("users, shared, own", [(3_000, 4, 1_000), (700_000, 4, 1)])
+def test_group_of_many_rare_queries(users, shared, own):
+    # Everyone asks the same `shared` queries and `own` ones that nobody else does.
+    q = np.concatenate([np.tile(np.arange(shared), users), shared + np.arange(users * own)])
+    u = np.concatenate([np.repeat(np.arange(users), shared), np.tile(np.arange(users), own)])
+    sigma, vec = leading_vector(q, u, shared + users * own, users)
+    length = np.sqrt(shared * users**2 + own * users)
+    assert sigma**2 == pytest.approx(shared * users + own, rel=1e-13)
+    assert vec[:shared] == pytest.approx(users / length, abs=1e-12)
+    assert np.abs(vec[shared:] - 1 / length).max() < 1e-15
