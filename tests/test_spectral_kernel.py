@@ -78,3 +78,25 @@ def test_group_of_many_rare_queries(users, shared, own):
     assert sigma**2 == pytest.approx(shared * users + own, rel=1e-13)
     assert vec[:shared] == pytest.approx(users / length, abs=1e-12)
     assert np.abs(vec[shared:] - 1 / length).max() < 1e-15
+
+
+def _separate_blocks(shapes):
+    """Cells of full blocks (queries x users) that share nothing."""
+    q, u, nq, nu = [], [], 0, 0
+    for queries, users in shapes:
+        q.append(nq + np.repeat(np.arange(queries), users))
+        u.append(nu + np.tile(np.arange(users), queries))
+        nq, nu = nq + queries, nu + users
+    return np.concatenate(q), np.concatenate(u), nq, nu
+
+
+def test_slowly_converging_groups():
+    # Many rings of similar size need several restarts; each must go on from the last.
+    # The largest rings of some groups are equally large and count equally.
+    for seed in range(300):
+        shapes = np.random.default_rng(seed).integers(5, 30, (110, 2))
+        size = shapes.prod(axis=1)
+        sigma, vec = leading_vector(*_separate_blocks(shapes), dense_entries=0)
+        expected = np.repeat(size == size.max(), shapes[:, 0]).astype(float)
+        assert sigma**2 == pytest.approx(size.max(), rel=1e-12)
+        assert np.abs(vec - expected / np.linalg.norm(expected)).max() < 1e-9
